@@ -1,0 +1,20 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Control tables such as the schema registry are small by nature, but nothing in their
+    format says so; counting first (a cheap job over a small table) turns that into a
+    checked bound.  Above the bound the join falls back to a shuffle join, which AQE may
+    still turn into a broadcast once it has measured the side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -112,7 +112,7 @@ def check_rows(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
     )
 
 
-def row_reasons(df: DataFrame, rules: list[ColumnRule]) -> Column:
+def row_reasons(rules: list[ColumnRule]) -> Column:
     """The sorted names ``column:rule`` of every rule a row breaks."""
     tags = [
         F.when(cond, F.lit(f"{r.name}:{rule}"))
