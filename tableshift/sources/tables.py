@@ -149,7 +149,8 @@ def write_table(
 
     ``mode`` is ``replace`` (the new version holds only these rows) or ``append`` (it
     holds the previous version's rows too).  With ``batch_id`` an append is idempotent:
-    a batch that an earlier commit already holds is skipped.  The write's own row count
+    a batch that an earlier commit already holds is skipped (batch ids are kept across
+    replaces too, which makes a replayed stream batch a no-op).  The write's own row count
     (an ``Observation``) is checked against a count read back from the written files
     before the commit is created.
     """
@@ -182,7 +183,7 @@ def write_table(
 
     parts = [part] if mode == "replace" or previous is None else previous.parts + [part]
     rows = written if mode == "replace" or previous is None else previous.rows + written
-    batches = [] if previous is None or mode == "replace" else list(previous.batches)
+    batches = [] if previous is None else list(previous.batches)
     if batch_id is not None:
         batches.append(batch_id)
     version = 1 if previous is None else previous.version + 1
