@@ -181,3 +181,13 @@ def test_duration_quantiles_within_rank_bounds(spark, sf001):
             lo = vals[max(0, int((q - 0.01) * len(vals)) - 1)]
             hi = vals[min(len(vals) - 1, int((q + 0.01) * len(vals)))]
             assert lo <= got <= hi
+
+
+def test_remote_write_refuses_read_only_connection(spark):
+    from tableshift.sources import jdbc
+
+    # A made-up URL: the refusal must happen before any connection is attempted.
+    conn = jdbc.Connection("jdbc:postgresql://example.invalid/db", updatable=False)
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(jdbc.NotUpdatable):
+        jdbc.write_remote(df, conn, "t")
