@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.operators.numbering import dense_rank_order
-from tableshift.session import shared_dir
+from tableshift.session import materialize
 
 VIEW_KINDS = ["view", "matview"]
 
@@ -24,9 +24,13 @@ class CycleError(ValueError):
     """Raised when a build order is requested strictly and the graph has a cycle."""
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, **observed) -> tuple[DataFrame, dict]:
+    """One written stage in the shared folder, with aggregates observed while writing."""
+    return materialize(df, "graph", **observed)
+
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def normal_edges(depends: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def dependents_by_hop(edges: DataFrame, seeds: DataFrame, hops: int) -> DataFram
     frontier = seeds.select(F.col("id").alias("ref")).distinct()
     found = []
     for hop in range(1, hops + 1):
-        layer = _cut(edges.join(frontier, "ref", "left_semi"))
+        layer, _ = _cut(edges.join(frontier, "ref", "left_semi"))
         found.append(layer.select(F.lit(hop).alias("hop"), "dep", "ref"))
         frontier = layer.select(F.col("dep").alias("ref")).distinct()
     return reduce(DataFrame.unionByName, found)
@@ -65,17 +69,19 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
     ``ordered`` has ``id, depth, position`` (position by depth, then id), ``blocked`` the
     ids left out.
     """
-    remaining = _cut(nodes.select("id").distinct())
-    live = _cut(edges_between(edges, remaining))
+    remaining, _ = _cut(nodes.select("id").distinct())
+    live, _ = _cut(edges_between(edges, remaining))
     placed = []
     depth = 0
     while True:
-        free = _cut(remaining.join(live.select(F.col("dep").alias("id")), "id", "left_anti"))
-        if free.isEmpty():
+        free, seen = _cut(
+            remaining.join(live.select(F.col("dep").alias("id")), "id", "left_anti"), n=_rows()
+        )
+        if not seen["n"]:
             break
         placed.append(free.select("id", F.lit(depth).alias("depth")))
-        remaining = _cut(remaining.join(free, "id", "left_anti"))
-        live = _cut(live.join(free.withColumnRenamed("id", "ref"), "ref", "left_anti"))
+        remaining, _ = _cut(remaining.join(free, "id", "left_anti"))
+        live, _ = _cut(live.join(free.withColumnRenamed("id", "ref"), "ref", "left_anti"))
         depth += 1
     spark = nodes.sparkSession
     if placed:
@@ -88,62 +94,76 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
 
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop nodes without an incoming or an outgoing edge until none is left to drop."""
+    nodes, seen = _cut(nodes, n=_rows())
+    size = seen["n"]
     while True:
         with_in = nodes.join(edges.select(F.col("dep").alias("id")), "id", "left_semi")
-        both = _cut(with_in.join(edges.select(F.col("ref").alias("id")), "id", "left_semi"))
-        trimmed = _cut(edges_between(edges, both))
-        if both.count() == nodes.count():
-            return both, trimmed
-        nodes, edges = both, trimmed
+        both, seen = _cut(with_in.join(edges.select(F.col("ref").alias("id")), "id", "left_semi"), n=_rows())
+        edges, _ = _cut(edges_between(edges, both))
+        if seen["n"] == size:
+            return both, edges
+        nodes, size = both, seen["n"]
+
+
+def _min_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Spread the smallest label along ``links`` (``src -> dst``) until nothing changes.
+
+    ``labels`` has ``id, label`` where a label is always an id that reaches the node (or
+    that the node reaches, for reversed links).  Besides one step along the links, every
+    round also jumps through the label's own label, which is just as valid and halves the
+    distance still to cover, so long chains settle in a logarithmic number of rounds.
+    Labels only shrink, so an unchanged sum means a fixed point.
+    """
+    labels, seen = _cut(labels, total=F.sum("label"))
+    total = seen["total"]
+    while True:
+        stepped = links.join(labels.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), "label"
+        )
+        jumped = labels.join(
+            labels.select(F.col("id").alias("label"), F.col("label").alias("_via")), "label"
+        ).select("id", F.col("_via").alias("label"))
+        labels, seen = _cut(
+            labels.unionByName(stepped).unionByName(jumped).groupBy("id").agg(F.min("label").alias("label")),
+            total=F.sum("label"),
+        )
+        new_total = seen["total"]
+        if new_total == total:
+            return labels
+        total = new_total
 
 
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for nodes in a strongly connected group of two or more.
 
-    After trimming nodes that cannot be on a cycle, colours spread forward as the smallest
-    id that reaches a node.  A colour's own node then collects, backwards and within the
-    colour, exactly its strongly connected group, whose smallest id is that colour.  Those
-    groups are removed and the rest coloured again.
+    After trimming nodes that cannot be on a cycle, each node is coloured with the smallest
+    id that reaches it.  A colour class's smallest id is the colour itself, and its group
+    is the members of the class that reach it, found as the class members whose smallest
+    reachable id inside the class is the colour.  Those groups are removed and the rest
+    coloured again.
     """
     spark = nodes.sparkSession
     nodes, edges = _trim(nodes.select("id").distinct(), edges)
     groups = []
-    while not nodes.isEmpty():
-        color = nodes.select("id", F.col("id").alias("color"))
-        while True:
-            pushed = edges.join(color.withColumnRenamed("id", "ref"), "ref").select(
-                F.col("dep").alias("id"), "color"
-            )
-            new = _cut(
-                color.unionByName(pushed).groupBy("id").agg(F.min("color").alias("color"))
-            )
-            changed = new.join(color.withColumnRenamed("color", "old"), "id").where(
-                F.col("color") != F.col("old")
-            )
-            color = new
-            if changed.isEmpty():
-                break
-        # Backward reach from each colour's own node, staying inside the colour.
-        member = color.where(F.col("id") == F.col("color"))
-        colored_edges = _cut(
-            edges.join(color.withColumnRenamed("id", "dep").withColumnRenamed("color", "c_dep"), "dep")
-            .join(color.withColumnRenamed("id", "ref").withColumnRenamed("color", "c_ref"), "ref")
+    left = nodes.limit(1).count()
+    while left:
+        forward = edges.select(F.col("ref").alias("src"), F.col("dep").alias("dst"))
+        color = _min_labels(nodes.select("id", F.col("id").alias("label")), forward)
+        color = color.withColumnRenamed("label", "color")
+        inside, _ = _cut(
+            edges.join(color.select(F.col("id").alias("dep"), F.col("color").alias("c_dep")), "dep")
+            .join(color.select(F.col("id").alias("ref"), F.col("color").alias("c_ref")), "ref")
             .where(F.col("c_dep") == F.col("c_ref"))
-            .select("dep", "ref", F.col("c_dep").alias("color"))
+            .select(F.col("dep").alias("src"), F.col("ref").alias("dst"))
+        )
+        back = _min_labels(color.select("id", F.col("id").alias("label")), inside)
+        member, _ = _cut(
+            color.join(back, "id").where(F.col("label") == F.col("color")).select("id", "color")
         )
-        member = _cut(member)
-        while True:
-            grown = (
-                colored_edges.join(member.select(F.col("id").alias("dep"), "color"), ["dep", "color"])
-                .select(F.col("ref").alias("id"), "color")
-            )
-            new = _cut(member.unionByName(grown).distinct())
-            if new.count() == member.count():
-                break
-            member = new
         groups.append(member)
-        nodes = _cut(nodes.join(member, "id", "left_anti"))
-        edges = _cut(edges_between(edges, nodes))
+        nodes, seen = _cut(nodes.join(member, "id", "left_anti"), n=_rows())
+        left = seen["n"]
+        edges, _ = _cut(edges_between(edges, nodes))
     if not groups:
         return spark.createDataFrame([], "id bigint, group_id bigint, group_size bigint")
     found = reduce(DataFrame.unionByName, groups)
@@ -158,7 +178,7 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def reachable_from(edges: DataFrame, seed: int) -> DataFrame:
     """``id, distance`` for every object reachable from ``seed`` along ``ref -> dep``."""
     spark = edges.sparkSession
-    visited = _cut(spark.createDataFrame([(int(seed), 0)], "id bigint, distance int"))
+    visited, _ = _cut(spark.createDataFrame([(int(seed), 0)], "id bigint, distance int"))
     frontier = visited.select("id")
     distance = 0
     while True:
@@ -169,8 +189,8 @@ def reachable_from(edges: DataFrame, seed: int) -> DataFrame:
             .distinct()
             .join(visited, "id", "left_anti")
         )
-        frontier = _cut(step)
-        if frontier.isEmpty():
+        frontier, seen = _cut(step, n=_rows())
+        if not seen["n"]:
             break
-        visited = _cut(visited.unionByName(frontier.select("id", F.lit(distance).alias("distance"))))
+        visited, _ = _cut(visited.unionByName(frontier.select("id", F.lit(distance).alias("distance"))))
     return visited.where(F.col("distance") > 0)

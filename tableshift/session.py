@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,3 +46,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame, label: str = "stage", **observed: Column) -> tuple[DataFrame, dict]:
+    """A reliable checkpoint of ``df`` in the shared folder, cutting its lineage.
+
+    ``observed`` aggregates (for example a row count) are then computed from the
+    checkpointed rows, which is a scan of the checkpoint files rather than a rerun of the
+    plan.  Returns the checkpointed frame and those values.
+    """
+    shared_dir(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    if not observed:
+        return out, {}
+    row = out.agg(*[c.alias(k) for k, c in observed.items()]).first()
+    return out, row.asDict()
