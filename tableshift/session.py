@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,15 +49,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def materialize(df: DataFrame, label: str = "stage", **observed: Column) -> tuple[DataFrame, dict]:
-    """A reliable checkpoint of ``df`` in the shared folder, cutting its lineage.
+    """Write ``df`` as Parquet below the shared folder and read it back, cutting its lineage.
 
-    ``observed`` aggregates (for example a row count) are then computed from the
-    checkpointed rows, which is a scan of the checkpoint files rather than a rerun of the
-    plan.  Returns the checkpointed frame and those values.
+    The stage is a plain file scan afterwards: its plan carries nothing of the plan that
+    produced it, so loops that stage every round keep a flat plan and a constant planning
+    cost, and a lost executor recomputes at most the one stage.  ``observed`` aggregates
+    (for example a row count) are gathered by the write itself through an ``Observation``,
+    so no second pass runs.  Returns the staged frame and those values.
     """
-    shared_dir(df.sparkSession)
-    out = df.checkpoint(eager=True)
-    if not observed:
-        return out, {}
-    row = out.agg(*[c.alias(k) for k, c in observed.items()]).first()
-    return out, row.asDict()
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    if observed:
+        seen = Observation(f"{label}-{uuid.uuid4().hex[:12]}")
+        df = df.observe(seen, *[c.alias(k) for k, c in observed.items()])
+    df.write.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    return out, (seen.get if observed else {})
