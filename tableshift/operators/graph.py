@@ -133,6 +133,21 @@ def _min_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
         total = new_total
 
 
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, group_id``: every node with the smallest id of its connected group.
+
+    ``links`` (``a, b``) join two nodes in either direction; a node without links is a
+    group of its own.  The smallest id spreads along the links with pointer jumping until
+    nothing changes (see ``_min_labels``).
+    """
+    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    )
+    staged, _ = _cut(both.distinct())
+    labels = _min_labels(nodes.select("id", F.col("id").alias("label")).distinct(), staged)
+    return labels.select("id", F.col("label").alias("group_id"))
+
+
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for nodes in a strongly connected group of two or more.
 

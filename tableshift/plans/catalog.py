@@ -17,7 +17,7 @@ from tableshift.operators.views import REBUILD_SCHEMA, ViewDef, rebuild_views
 from tableshift.plans.migration import in_scope_schemas
 from tableshift.sources import exports, tables
 from tableshift.sources.environment import Environment
-from tableshift.session import new_work_dir
+from tableshift.session import materialize, new_work_dir
 
 
 def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -286,6 +286,100 @@ group by all
 """
 
 
+def schema_move_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schemas that must move together: groups tied by dependencies across schemas.
+
+    An object in one schema that reads an object of another ties the two schemas: moving
+    one without the other leaves views that cannot be rebuilt.  The nodes are every schema
+    of the catalog export and every in-scope schema; the links are the distinct schema
+    pairs of normal dependencies between two catalog objects.  Each connected group is
+    named by its smallest schema name (binary order).  ``group_in_scope`` below
+    ``group_size`` flags a group that the migration scope covers only in part;
+    ``reads_schemas`` and ``read_by_schemas`` count a schema's distinct partners.
+
+    The dependency edges are joined and reduced to schema pairs before anything else, so
+    the iterative part runs over a graph with one node per schema.
+    """
+    objects = _load(spark, data_dir, "catalog_objects").select("object_id", "schema_name")
+    edges = graph.normal_edges(_load(spark, data_dir, "object_depends"))
+    pairs = (
+        edges.join(objects.select(F.col("object_id").alias("dep"), F.col("schema_name").alias("a_name")), "dep")
+        .join(objects.select(F.col("object_id").alias("ref"), F.col("schema_name").alias("b_name")), "ref")
+        .where(F.col("a_name") != F.col("b_name"))
+        .select("a_name", "b_name")
+        .distinct()
+    )
+    pairs, _ = materialize(pairs, "schema-groups")
+    scope = in_scope_schemas(_load(spark, data_dir, "schema_registry"))
+    names = objects.select("schema_name").unionByName(scope).distinct()
+    ids, _ = materialize(dense_rank_order(names, ["schema_name"], "id"), "schema-groups")
+    links = pairs.join(
+        ids.select(F.col("schema_name").alias("a_name"), F.col("id").alias("a")), "a_name"
+    ).join(ids.select(F.col("schema_name").alias("b_name"), F.col("id").alias("b")), "b_name")
+    groups = graph.connected_groups(ids.select("id"), links.select("a", "b"))
+    named = groups.join(ids, "id").join(
+        ids.select(F.col("id").alias("group_id"), F.col("schema_name").alias("group_name")), "group_id"
+    )
+    flagged = named.join(scope.withColumn("_in", F.lit(True)), "schema_name", "left").select(
+        "schema_name", "group_name", F.coalesce(F.col("_in"), F.lit(False)).alias("in_scope")
+    )
+    sizes = flagged.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("group_size"), F.count_if(F.col("in_scope")).alias("group_in_scope")
+    )
+    reads = pairs.groupBy(F.col("a_name").alias("schema_name")).agg(F.count(F.lit(1)).alias("reads_schemas"))
+    read_by = pairs.groupBy(F.col("b_name").alias("schema_name")).agg(
+        F.count(F.lit(1)).alias("read_by_schemas")
+    )
+    return (
+        flagged.join(sizes, "group_name")
+        .join(reads, "schema_name", "left")
+        .join(read_by, "schema_name", "left")
+        .select(
+            "schema_name",
+            "in_scope",
+            F.col("group_name").alias("group_id"),
+            F.col("group_size").cast("bigint"),
+            F.col("group_in_scope").cast("bigint"),
+            F.coalesce(F.col("reads_schemas"), F.lit(0)).cast("bigint").alias("reads_schemas"),
+            F.coalesce(F.col("read_by_schemas"), F.lit(0)).cast("bigint").alias("read_by_schemas"),
+        )
+    )
+
+
+SCHEMA_MOVE_GROUPS_SQL = """
+with recursive
+edges as (
+  select distinct object_id as dep, ref_object_id as ref from object_depends
+  where deptype = 'n' and object_id <> ref_object_id
+),
+pairs as (
+  select distinct a.schema_name as a_name, b.schema_name as b_name
+  from edges e join catalog_objects a on a.object_id = e.dep
+  join catalog_objects b on b.object_id = e.ref
+  where a.schema_name <> b.schema_name
+),
+links as (select a_name as s, b_name as t from pairs union select b_name, a_name from pairs),
+scope as (select distinct schema_name from schema_registry where active = 1),
+names as (select schema_name from catalog_objects union select schema_name from scope),
+reach(s, t) as (
+  select schema_name, schema_name from names
+  union
+  select r.s, l.t from reach r join links l on l.s = r.t
+),
+grouped as (
+  select n.schema_name, min(r.t) as group_id,
+         n.schema_name in (select schema_name from scope) as in_scope
+  from names n join reach r on r.s = n.schema_name group by n.schema_name
+)
+select g.schema_name, g.in_scope, g.group_id,
+       count(*) over (partition by g.group_id) as group_size,
+       count(*) filter (where g.in_scope) over (partition by g.group_id) as group_in_scope,
+       (select count(*) from pairs p where p.a_name = g.schema_name) as reads_schemas,
+       (select count(*) from pairs p where p.b_name = g.schema_name) as read_by_schemas
+from grouped g
+"""
+
+
 def capture_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-scope objects with owner, definition, partition flag and row estimate.
 

@@ -167,3 +167,70 @@ def test_small_graphs(spark, case):
         assert {r.id for r in blocked.collect()} == {1, 2, 3}
         groups = graph.strongly_connected(nodes, graph.normal_edges(edges)).collect()
         assert {(r.id, r.group_id, r.group_size) for r in groups} == {(1, 1, 2), (2, 1, 2)}
+
+
+def _union_find(nodes, links):
+    parent = {n: n for n in nodes}
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = collections.defaultdict(list)
+    for n in nodes:
+        groups[root(n)].append(n)
+    return {n: min(members) for members in groups.values() for n in members}
+
+
+def test_connected_groups_match_union_find(spark):
+    # A long chain numbered against its direction, two small groups, a self link, repeated
+    # and reversed links, and a node without links.
+    chain = [(i, i + 1) for i in range(200, 260)][::-1]
+    links = chain + [(5, 7), (7, 5), (7, 9), (9, 9), (11, 12), (12, 11), (11, 12)]
+    nodes = sorted({n for pair in links for n in pair} | {42})
+    got = graph.connected_groups(
+        spark.createDataFrame([(n,) for n in nodes], "id bigint"),
+        spark.createDataFrame(links, "a bigint, b bigint"),
+    )
+    assert {r.id: r.group_id for r in got.collect()} == _union_find(nodes, links)
+
+
+def test_schema_move_groups_on_small_tables(spark, tmp_path):
+    objects = [
+        (1, "sales", "v1", "view"), (2, "sales", "t1", "table"), (3, "geo", "v2", "view"),
+        (4, "hr", "v3", "view"), (5, "Sales", "v4", "view"), (6, "hr ", "v5", "view"),
+        (7, "tmp", "v6", "view"),
+    ]
+    depends = [
+        (1, 2, "n"), (1, 3, "n"), (1, 3, "n"),  # sales reads geo, once after repeats
+        (3, 3, "n"),                            # a self edge ties nothing
+        (4, 5, "a"),                            # not a normal dependency
+        (5, 6, "n"),                            # 'Sales' and 'hr ' differ from 'sales' and 'hr'
+        (7, 99, "n"),                           # reads an object missing from the export
+    ]
+    registry = [
+        (1, "db", "sales", 1), (2, "db", "geo", 1), (3, "db", "hr", 0), (4, "db", "Sales", None),
+        (5, "db", "fresh", 1),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(objects, "object_id bigint, schema_name string, object_name string, kind string") \
+        .write.parquet(f"{folder}/catalog_objects.parquet")
+    spark.createDataFrame(depends, "object_id bigint, ref_object_id bigint, deptype string") \
+        .write.parquet(f"{folder}/object_depends.parquet")
+    spark.createDataFrame(registry, "id int, database_name string, schema_name string, active int") \
+        .write.parquet(f"{folder}/schema_registry.parquet")
+    rows = {r.schema_name: r for r in catalog.schema_move_groups(spark, folder).collect()}
+    assert sorted(rows) == ["Sales", "fresh", "geo", "hr", "hr ", "sales", "tmp"]
+    assert (rows["sales"].group_id, rows["geo"].group_id, rows["sales"].group_size) == ("geo", "geo", 2)
+    assert rows["sales"].group_in_scope == 2 and rows["sales"].reads_schemas == 1
+    assert rows["geo"].read_by_schemas == 1 and rows["geo"].reads_schemas == 0
+    assert (rows["Sales"].group_id, rows["hr "].group_id, rows["Sales"].group_in_scope) == ("Sales", "Sales", 0)
+    assert rows["hr"].group_size == 1 and not rows["hr"].in_scope
+    assert rows["fresh"].in_scope and rows["fresh"].group_size == 1
+    assert rows["tmp"].group_size == 1 and rows["tmp"].reads_schemas == 0
