@@ -93,16 +93,20 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop nodes without an incoming or an outgoing edge until none is left to drop."""
-    nodes, seen = _cut(nodes, n=_rows())
+    """Drop nodes without an incoming or an outgoing edge until none is left to drop.
+
+    Only the surviving edges are written each round: the surviving nodes are exactly their
+    ends, so one stage per round carries the whole state.
+    """
+    live, seen = _cut(edges_between(edges, nodes), n=_rows())
     size = seen["n"]
     while True:
-        with_in = nodes.join(edges.select(F.col("dep").alias("id")), "id", "left_semi")
-        both, seen = _cut(with_in.join(edges.select(F.col("ref").alias("id")), "id", "left_semi"), n=_rows())
-        edges, _ = _cut(edges_between(edges, both))
+        reads = live.select(F.col("dep").alias("id")).distinct()
+        both = reads.join(live.select(F.col("ref").alias("id")), "id", "left_semi")
+        kept, seen = _cut(edges_between(live, both), n=_rows())
         if seen["n"] == size:
-            return both, edges
-        nodes, size = both, seen["n"]
+            return kept.select(F.col("dep").alias("id")).distinct(), kept
+        live, size = kept, seen["n"]
 
 
 def _min_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
