@@ -195,21 +195,29 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def reachable_from(edges: DataFrame, seed: int) -> DataFrame:
-    """``id, distance`` for every object reachable from ``seed`` along ``ref -> dep``."""
+    """``id, distance`` for every object reachable from ``seed`` along ``ref -> dep``.
+
+    Breadth-first rounds.  Each round writes one stage, the visited set with distances; the
+    frontier is its rows at the last distance, and the write counts how many the round
+    reached.
+    """
     spark = edges.sparkSession
     visited, _ = _cut(spark.createDataFrame([(int(seed), 0)], "id bigint, distance int"))
-    frontier = visited.select("id")
     distance = 0
     while True:
         distance += 1
+        frontier = visited.where(F.col("distance") == distance - 1).select(F.col("id").alias("ref"))
         step = (
-            edges.join(frontier.withColumnRenamed("id", "ref"), "ref", "left_semi")
+            edges.join(frontier, "ref", "left_semi")
             .select(F.col("dep").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
         )
-        frontier, seen = _cut(step, n=_rows())
+        grown, seen = _cut(
+            visited.unionByName(step.select("id", F.lit(distance).alias("distance"))),
+            n=F.count_if(F.col("distance") == distance),
+        )
         if not seen["n"]:
             break
-        visited, _ = _cut(visited.unionByName(frontier.select("id", F.lit(distance).alias("distance"))))
+        visited = grown
     return visited.where(F.col("distance") > 0)
