@@ -176,9 +176,14 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("dep").alias("src"), F.col("ref").alias("dst"))
         )
         back = _min_labels(color.select("id", F.col("id").alias("label")), inside)
-        member, _ = _cut(
-            color.join(back, "id").where(F.col("label") == F.col("color")).select("id", "color")
+        member, found = _cut(
+            color.join(back, "id").where(F.col("label") == F.col("color")).select("id", "color"),
+            n=_rows(),
         )
+        if not found["n"]:
+            # Every colour's own node belongs to its group, so a pass always removes nodes;
+            # stop rather than loop if that ever fails to hold.
+            raise RuntimeError("a colouring pass removed no node; strongly connected search stopped")
         groups.append(member)
         nodes, seen = _cut(nodes.join(member, "id", "left_anti"), n=_rows())
         left = seen["n"]
