@@ -134,15 +134,14 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and source offsets (one more than ids) of each text."""
         normal = [self.normalise(t) for t in texts]
-        plain = [n.decode() for n, _ in normal]
-        encoded = self.segmenter.encode(plain, num_threads=1)
+        found = self.segmenter.encode([t for t, _ in normal], num_threads=1, return_type="numpy")
         return [
-            (ids := np.array(e, np.int32), self._offsets(ids, text, source))
-            for e, text, (_, source) in zip(encoded, plain, normal, strict=True)
+            (ids, self._offsets(ids, text, source))
+            for ids, (text, source) in zip(found, normal, strict=True)
         ]
 
-    def _offsets(self, ids: np.ndarray, text: str, source: np.ndarray) -> np.ndarray:
-        if np.isin(ids, self.unknown).any() or SPACE in text:
+    def _offsets(self, ids: np.ndarray, text: bytes, source: np.ndarray) -> np.ndarray:
+        if any((ids == u).any() for u in self.unknown) or SPACE.encode() in text:
             # Rare: unknown pieces have any width, and a literal space mark is three bytes long.
             found = self.segmenter.encode(text, return_type="proto").pieces
             ends = np.cumsum([len(p.surface.encode()) for p in found], dtype=np.int64)
