@@ -12,6 +12,7 @@ only these counts reach the driver.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import log2
 from typing import NamedTuple
 
@@ -213,11 +214,12 @@ def learn(
     )
     rows = rows.withColumn("pruning", F.pmod(F.xxhash64(F.col("values")), F.lit(3)) == 0)
     rows, _ = materialize(rows, "labelled")
-    quantiles = [i / STEPS for i in range(1, STEPS)]
+    quantiles = [i / STEPS for i in range(STEPS + 1)]
     marks = rows.agg(
         *[F.percentile_approx(F.col("values")[i], quantiles, 10_000).alias(f"q{i}") for i in range(len(names))]
     ).first()
-    cuts = [sorted({*(q or [])}) for q in marks]
+    # A threshold lies halfway between two values, so that it keeps away from both.
+    cuts = [[(a + b) / 2 for a, b in pairwise(sorted({*(q or [])}))] for q in marks]
     slots = [sum((F.col("values")[i] > c).cast("int") for c in cut) + F.lit(0) for i, cut in enumerate(cuts)]
     rows = rows.withColumn("slots", F.array(*slots))
     rows, _ = materialize(rows, "labelled")
