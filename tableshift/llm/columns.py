@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def word_count(text: Column) -> Column:
     return F.size(word_list(text)).cast("long")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, or with underscores before it if ``df`` has such a column, in any letter case."""
     taken = {c.lower() for c in df.columns}

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.llm.columns import WHITE_SPACE, unused, word_list
+from tableshift.llm.columns import WHITE_SPACE, once, unused, word_list
 from tableshift.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -34,11 +34,6 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window which the text holds twice or more, each counted once."""
 
@@ -63,7 +58,7 @@ def _repeated_words(words: Column) -> Column:
             F.transform(all_windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
         )
         return F.aggregate(
-            _with(ordered, starts),
+            once(ordered, starts),
             F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
             lambda seen, start: F.struct(
                 (start + WINDOW).alias("end"),
@@ -78,7 +73,7 @@ def _repeated_words(words: Column) -> Column:
         return F.when(repeats, covered(all_windows)).otherwise(0)
 
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) > WINDOW, _with(_with(hashes, windows), counted)).otherwise(0)
+    return F.when(F.size(words) > WINDOW, once(once(hashes, windows), counted)).otherwise(0)
 
 
 def measures(text: Column) -> Column:
@@ -90,10 +85,10 @@ def measures(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    of_words = _with(
+    of_words = once(
         word_list(text), lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))
     )
-    of_lines = _with(
+    of_lines = once(
         lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("different"))
     )
     counts = {
