@@ -6,9 +6,9 @@
    the texts whose sketches look alike are tied into groups.
 3. Within groups, similarity is checked on the full sets, and true links make the components.
 
-A very large bucket or group is split into parts, and every pair of parts is compared in a task of
-its own.  Comparing gives only the links that hold a part together, at most one for each text, since
-components need no more: a text found similar to one of a component is not compared to the others.
+A very large bucket or group is split into parts, and every two parts are compared apart from the
+others.  A comparison gives at most one tie for each text, to the smallest id that its links reach
+there, since components need no more: a text found similar to one is not compared to the others.
 """
 
 from __future__ import annotations
@@ -65,33 +65,38 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def ties(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs that hold together all of ``n`` members that some chain of alike pairs connects.
+def chains(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
+    """The groups of two or more among ``n`` members that chains of alike pairs hold together.
 
-    ``alike(x, others)`` tells which of the others are alike x.  A member that is tied already is
-    not compared again, so a part of near copies takes few comparisons for each member.
+    ``alike(x, others)`` tells which of the others are alike x.  A member that is in a group already
+    is not compared again, so a part of near copies takes few comparisons for each member.
     """
-    found, left = [], np.arange(n)
+    left = np.arange(n)
     while len(left):
-        reached, left = [int(left[0])], left[1:]
-        while reached and len(left):
-            x = reached.pop()
+        group, left = [int(left[0])], left[1:]
+        for x in group:  # grows while it is walked
             hit = alike(x, left)
-            new = left[hit].tolist()
-            found += [(x, y) for y in new]
-            reached += new
+            group += left[hit].tolist()
             left = left[~hit]
-    return found
+            if not len(left):
+                break
+        if len(group) > 1:
+            yield group
 
 
 def _tied(batches: Iterator[pa.RecordBatch], compare: Callable) -> Iterator[pa.RecordBatch]:
-    """The ties within each row's lists ``ids`` and ``data``."""
+    """Ties each member of a group within a row's ``ids`` and ``data`` to the group's smallest id.
+
+    The parts that share texts mostly name the same smallest id, so few different ties come out.
+    """
     for batch in batches:
         a, b = [], []
         for ids, data in zip(batch.column("ids"), batch.column("data"), strict=True):
             ids = ids.values.to_numpy()
-            for x, y in ties(len(ids), compare(data.values.to_pylist())):
-                a.append(ids[x]), b.append(ids[y])
+            for group in chains(len(ids), compare(data.values.to_pylist())):
+                members = np.unique(ids[group])
+                a += [members[0]] * (len(members) - 1)
+                b += members[1:].tolist()
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
@@ -183,7 +188,7 @@ def find_components(
     candidates = _parts(looked_at, F.col("bucket"), parts, "sketch").mapInArrow(
         partial(_tied, compare=partial(alike_sketches, least=percent / 100 - MARGIN)), "a long, b long"
     )
-    candidates, _ = materialize(candidates.where("a <> b").distinct(), "alike-sketches")
+    candidates, _ = materialize(candidates.distinct(), "alike-sketches")
 
     ends = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = connected_groups(ends, candidates).join(first.select("id", "n_shingles"), "id")
@@ -195,7 +200,7 @@ def find_components(
     links = _parts(sets, F.col("group_id"), F.col("parts"), "shingles").mapInArrow(
         partial(_tied, compare=partial(alike_sets, percent=percent)), "a long, b long"
     )
-    links, _ = materialize(links.where("a <> b").distinct(), "links")
+    links, _ = materialize(links.distinct(), "links")
 
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     components = connected_groups(ends, links).withColumnRenamed("id", "first_id")
