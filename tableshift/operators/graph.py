@@ -20,10 +20,6 @@ from tableshift.session import materialize
 VIEW_KINDS = ["view", "matview"]
 
 
-class CycleError(ValueError):
-    """Raised when a build order is requested strictly and the graph has a cycle."""
-
-
 def _cut(df: DataFrame, **observed) -> tuple[DataFrame, dict]:
     """One written stage in the shared folder, with aggregates observed while writing."""
     return materialize(df, "graph", **observed)

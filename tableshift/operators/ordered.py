@@ -8,6 +8,10 @@ over ``(segment, key)``, which no longer holds more than one task's share of row
 only cross-segment state is one summary row per segment and key, a table no larger than
 the number of keys plus the number of segments; its own window per key sees at most one
 row per segment.  The summaries are joined back on ``(segment, key)``.
+
+Spark samples the rows anew each time it range-partitions them, and may then cut them
+elsewhere.  Where rows and summaries are joined, the rows are therefore written once with
+their segment, and both sides read that.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableshift.session import materialize
+
 SEGMENT = "_segment"
 
 
@@ -23,6 +29,11 @@ def with_segments(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.repartitionByRange(*keys, *order).withColumn(SEGMENT, F.spark_partition_id())
 
 
+def fixed_segments(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``with_segments``, written out so that every reader sees the same segments."""
+    return materialize(with_segments(df, keys, order), "segments")[0]
+
+
 def _order_cols(order: list[str]) -> list[Column]:
     return [F.col(c) for c in order]
 
@@ -34,7 +45,7 @@ def previous_row(
 
     ``order`` must be unique within a key.  The first row of a key gets NULLs.
     """
-    seg = with_segments(df, keys, order)
+    seg = fixed_segments(df, keys, order)
     inside = Window.partitionBy(SEGMENT, *keys).orderBy(*_order_cols(order))
     carried = F.struct(*[F.col(c).alias(c) for c in cols])
     seg = seg.withColumn("_prev_in", F.lag(carried).over(inside))
@@ -57,7 +68,7 @@ def max_before(
     df: DataFrame, keys: list[str], order: list[str], value: str, out: str
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over strictly earlier rows of the same key."""
-    seg = with_segments(df, keys, order)
+    seg = fixed_segments(df, keys, order)
     inside = (
         Window.partitionBy(SEGMENT, *keys)
         .orderBy(*_order_cols(order))

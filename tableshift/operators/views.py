@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tableshift.operators.move import error_text
 from tableshift.sources import tables
 from tableshift.sources.environment import Environment
 
@@ -63,10 +64,6 @@ def expose_environment(spark: SparkSession, env: Environment, root: str) -> None
         expose_table(spark, env, schema, table, root)
 
 
-def _message(exc: BaseException) -> str:
-    return (str(exc).strip() or type(exc).__name__).splitlines()[0][:2000]
-
-
 def rebuild_views(
     spark: SparkSession, env: Environment, views: list[ViewDef], root: str
 ) -> list[tuple]:
@@ -94,5 +91,5 @@ def rebuild_views(
             out.append(row + ("OK", None))
         except Exception as exc:  # a failed view is reported, and its readers blocked
             failed.add(v.object_id)
-            out.append(row + ("FAILED", _message(exc)))
+            out.append(row + ("FAILED", error_text(exc)))
     return out

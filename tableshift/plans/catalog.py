@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.operators import graph, verify
-from tableshift.operators.bounded import bounded_broadcast
 from tableshift.operators.numbering import dense_rank_order
 from tableshift.operators.views import REBUILD_SCHEMA, ViewDef, rebuild_views
 from tableshift.plans.migration import in_scope_schemas
@@ -25,7 +24,7 @@ def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(in_scope_schemas(_load(spark, data_dir, "schema_registry")))
+    return in_scope_schemas(_load(spark, data_dir, "schema_registry"))
 
 
 def _views(objects: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ scans go through ``operators.ordered`` and per-job totals are plain partial aggr
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,25 +44,36 @@ from history_inbox
 """
 
 
-def _batch_of(df: DataFrame) -> str:
-    """A batch id naming the inbox files, so that appending the same inbox twice is a no-op."""
-    files = sorted(df.inputFiles())
-    return "inbox-" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:24]
+def _files_of(inbox: DataFrame) -> DataFrame:
+    """The inbox's rows with ``_file``: a digest of their file's path, size and time of change."""
+    file = F.concat_ws(
+        "\n",
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_size").cast("string"),
+        F.unix_micros("_metadata.file_modification_time").cast("string"),
+    )
+    return inbox.select("*", F.sha2(file, 256).alias("_file"))
 
 
 def append_to_history(spark: SparkSession, inbox: DataFrame, history_table: str) -> DataFrame:
-    """Append inbox records to a history table, numbered after its highest id.
+    """Append the inbox files that are new to a history table, numbered after its highest id.
 
-    The append is one commit of a versioned table, so a stopped run leaves all or none of
-    its rows, and a batch already appended (same inbox files) adds nothing.
+    ``inbox`` is read from files.  The append is one commit of a versioned table that names the
+    files, so a stopped run leaves all or none of its rows, and a file that has been appended
+    adds nothing again.  A file rewritten under its old name is a new one.
     """
-    batch = _batch_of(inbox)
+    rows = _files_of(inbox)
     current = tables.read_table(spark, history_table)
     commit = tables.latest_commit(spark, history_table)
-    if commit is None or batch not in commit.batches:
-        numbered = numbering.assign_ids(inbox, current, "id", HISTORY_ORDER)
-        rows = numbered.select(*[F.col(c) for c in current.columns])
-        tables.write_table(rows, history_table, "append", batch_id=batch)
+    known = set(commit.batches) if commit else set()
+    # One short name for each file.
+    new = sorted({r[0] for r in rows.select("_file").distinct().collect()} - known)
+    if new:
+        names = spark.createDataFrame([(n,) for n in new], "_file string")
+        fresh = rows.join(names, "_file", "left_semi").drop("_file")
+        numbered = numbering.assign_ids(fresh, current, "id", HISTORY_ORDER)
+        appended = numbered.select(*[F.col(c) for c in current.columns])
+        tables.write_table(appended, history_table, "append", batch_id=new)
     return tables.read_table(spark, history_table)
 
 
@@ -167,15 +177,13 @@ def orphan_history_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job ids in the history that the schedule table does not know."""
     h = _load(spark, data_dir, "job_history")
     known = _load(spark, data_dir, "job_schedules").select("job_id")
-    return (
-        h.join(known, "job_id", "left_anti")
-        .groupBy("job_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("insert_ts").alias("first_ts"),
-            F.max("insert_ts").alias("last_ts"),
-        )
+    # One row per job before the join, so that a hot job costs no more than another.
+    per_job = h.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("insert_ts").alias("first_ts"),
+        F.max("insert_ts").alias("last_ts"),
     )
+    return per_job.join(known, "job_id", "left_anti")
 
 
 ORPHAN_HISTORY_JOBS_SQL = """

@@ -64,11 +64,12 @@ from run_log_lines where line like '%ERROR%'
 
 def run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: script, distinct lines, blank lines, last line number, first and last time."""
-    unique = logs.distinct_lines(_lines(spark, data_dir))
-    return unique.groupBy("run_id").agg(
+    blank = trimmed(F.col("line")) == ""
+    lines = _lines(spark, data_dir).select("run_id", "line_no", "script", "logged_at", blank.alias("blank"))
+    return logs.distinct_lines(lines).groupBy("run_id").agg(
         F.min("script").alias("script"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(trimmed(F.col("line")) == "").cast("bigint").alias("n_blank"),
+        F.count_if("blank").cast("bigint").alias("n_blank"),
         F.max("line_no").alias("max_line_no"),
         F.min("logged_at").alias("first_at"),
         F.max("logged_at").alias("last_at"),
@@ -153,9 +154,10 @@ select * from (
 
 def copied_rows_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and table, the copy notices printed in the logs and the rows they report."""
-    unique = logs.distinct_lines(_lines(spark, data_dir))
     text = trimmed(F.col("line"))
-    notices = unique.select("run_id", text.alias("t")).where(F.col("t").rlike(COPY_NOTICE_PATTERN))
+    # Repeated deliveries are copies, so the few notices can be picked out before they are made single.
+    lines = _lines(spark, data_dir).select("run_id", "line_no", text.alias("t"))
+    notices = logs.distinct_lines(lines.where(F.col("t").rlike(COPY_NOTICE_PATTERN)))
     parsed = notices.select(
         "run_id",
         F.regexp_extract("t", COPY_NOTICE_PATTERN, 1).alias("table_name"),

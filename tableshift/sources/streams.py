@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """A micro-batch's name, which holds the id that its stream keeps in its checkpoint.
+
+    A stream with a new checkpoint counts its batches from 0 again; the id tells them apart
+    from those that an earlier stream has put into the same table.
+    """
+    stream = json.loads(tables._read_file(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{stream}-{epoch}"
+
+
 def merge_into_table(updates: DataFrame, table: str, keys: list[str], batch_id: str) -> None:
     """Replace the rows of ``keys`` present in ``updates``; keep every other row.
 
@@ -40,6 +51,8 @@ def merge_into_table(updates: DataFrame, table: str, keys: list[str], batch_id:
     spark = updates.sparkSession
     commit = tables.latest_commit(spark, table)
     if commit is not None and batch_id in commit.batches:
+        # The batch has to run all the same, for the stream to bring its state up to date.
+        updates.write.format("noop").mode("overwrite").save()
         return
     if commit is None:
         merged = updates

@@ -22,12 +22,14 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _LOG = "_log"
 _DATA = "_data"
+#: Partition folders are named by a column of their own, so that the rows keep their exact values.
+_FOLDER = "_by_"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -54,13 +56,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if the file already exists."""
-    fs, p = _hadoop(spark, path)
+    """Create ``path`` holding ``text``; fails if the file already exists.
+
+    The text goes to a file of another name first, which is renamed once it is complete, so
+    a writer that stops in between leaves nothing under ``path``.
+    """
+    fs, p = _hadoop(spark, f"{path}.{uuid.uuid4().hex}.new")
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc, hadoop = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop.fs
+    place = fs.makeQualified(p)
+    context = hadoop.FileContext.getFileContext(place.toUri(), sc._jsc.hadoopConfiguration())
+    no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context.rename(place, fs.makeQualified(hadoop.Path(path)), no_overwrite)
 
 
 def _read_file(spark: SparkSession, path: str) -> str:
@@ -73,6 +84,12 @@ def _read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _folder(value: Column) -> Column:
+    """The folder of a partition value; an empty text has its own, apart from NULL's."""
+    text = value.cast("string")
+    return F.when(text == "", "_empty").otherwise(text)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -118,7 +135,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     reader = spark.read.schema(commit.struct)
     if not commit.partition_by:
         return reader.parquet(*paths)
-    frames = [reader.option("basePath", p).parquet(p) for p in paths]
+    names = commit.struct.names
+    frames = [reader.option("basePath", p).parquet(p).select(*names) for p in paths]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)
@@ -142,7 +160,7 @@ def write_table(
     table: str,
     mode: str = "replace",
     partition_by: list[str] | None = None,
-    batch_id: str | None = None,
+    batch_id: str | list[str] | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> WriteResult:
     """Write ``df`` as a new version of ``table``.
@@ -150,7 +168,8 @@ def write_table(
     ``mode`` is ``replace`` (the new version holds only these rows) or ``append`` (it
     holds the previous version's rows too).  With ``batch_id`` an append is idempotent:
     a batch that an earlier commit already holds is skipped (batch ids are kept across
-    replaces too, which makes a replayed stream batch a no-op).  The write's own row count
+    replaces too, which makes a replayed stream batch a no-op).  Rows that come from several
+    batches name them all, and are skipped only if all are held.  The write's own row count
     (an ``Observation``) is checked against a count read back from the written files
     before the commit is created.
     """
@@ -158,7 +177,8 @@ def write_table(
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
     previous = latest_commit(spark, table)
-    if batch_id is not None and previous is not None and batch_id in previous.batches:
+    new_batches = [batch_id] if isinstance(batch_id, str) else list(batch_id or [])
+    if new_batches and previous is not None and set(new_batches) <= set(previous.batches):
         return WriteResult(previous.version, 0, 0, skipped=True)
     partition_by = list(partition_by or [])
     if mode == "append" and previous is not None and previous.partition_by != partition_by:
@@ -167,13 +187,15 @@ def write_table(
     part = uuid.uuid4().hex
     target = f"{table}/{_DATA}/{part}"
     obs = Observation(f"write_{part}")
+    folders = {f"{_FOLDER}{c}": _folder(F.col(c)) for c in partition_by}
     writer = (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (df.withColumns(folders) if folders else df)
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
     )
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*folders)
     writer.parquet(target)
     written = int(obs.get["rows"])
     reader = spark.read.schema(df.schema)
@@ -184,8 +206,7 @@ def write_table(
     parts = [part] if mode == "replace" or previous is None else previous.parts + [part]
     rows = written if mode == "replace" or previous is None else previous.rows + written
     batches = [] if previous is None else list(previous.batches)
-    if batch_id is not None:
-        batches.append(batch_id)
+    batches += new_batches
     version = 1 if previous is None else previous.version + 1
     commit = Commit(version, parts, df.schema.json(), rows, partition_by, batches)
     _write_new_file(spark, f"{table}/{_LOG}/{version:020d}.json", json.dumps(commit.__dict__))

@@ -43,7 +43,8 @@ def follow(
     records = streams.parquet_stream(spark, source, schema, max_files)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        streams.merge_into_table(batch, result_table, ["job_id", "day"], f"epoch-{epoch}")
+        name = streams.batch_name(spark, checkpoint, epoch)
+        streams.merge_into_table(batch, result_table, ["job_id", "day"], name)
 
     writer = (
         outcome_counts(records)

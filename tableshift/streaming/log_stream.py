@@ -56,7 +56,8 @@ def follow(
     lines = streams.parquet_stream(spark, source, schema, max_files)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        streams.merge_into_table(batch, result_table, ["run_id"], f"epoch-{epoch}")
+        name = streams.batch_name(spark, checkpoint, epoch)
+        streams.merge_into_table(batch, result_table, ["run_id"], name)
 
     writer = (
         outcome_aggregate(lines)
