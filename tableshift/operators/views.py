@@ -1,26 +1,26 @@
 """Rebuild views and materialized views over an environment, in dependency order.
 
-Each table of the environment is exposed in the session catalog as ``schema.table``, a
-view over its current Parquet files, so that view definitions written against qualified
-names resolve.  Views are then created in the given order; a materialized view's query is
-run and its rows written as a table of the environment, which later views read.  A view
-whose input failed or was left out is reported ``BLOCKED`` and not attempted.  Creating
-a view is catalog work on the driver; only materialized views run Spark jobs.
+A definition names tables and views as ``schema.name``.  These names are bound to the
+environment's own frames for the one query, so nothing is created in the session's catalog:
+two environments stay apart, and a user's own views are left alone.  A view becomes a frame that
+reads the current rows; a materialized view's rows are written as a table of the environment.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableshift.operators.move import error_text
 from tableshift.sources import tables
 from tableshift.sources.environment import Environment
 
-_CREATE_VIEW = re.compile(r"^\s*CREATE\s+(OR\s+REPLACE\s+)?VIEW\s+", re.IGNORECASE)
-_CREATE_MATVIEW = re.compile(r"^\s*CREATE\s+MATERIALIZED\s+VIEW\s+\S+\s+AS\s+", re.IGNORECASE | re.DOTALL)
+_CREATE = re.compile(r"^\s*CREATE\s+(OR\s+REPLACE\s+)?(MATERIALIZED\s+)?VIEW\s+\S+\s+AS\s+", re.IGNORECASE)
+
+ON_CYCLE = "on or behind a dependency cycle"
 
 REBUILD_SCHEMA = (
     "object_id bigint, schema_name string, object_name string, kind string, position bigint, "
@@ -30,66 +30,89 @@ REBUILD_SCHEMA = (
 
 @dataclass(frozen=True)
 class ViewDef:
+    """A view's text and the tables and views that it reads, as ``schema.name``."""
+
     object_id: int
     schema_name: str
     object_name: str
     kind: str
     definition: str | None
-    position: int
-    reads: tuple[int, ...] = ()
+    reads: tuple[str, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return f"{self.schema_name}.{self.object_name}"
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def query_over(spark: SparkSession, text: str, frames: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """The result of a query whose ``schema.name`` tables are the given frames."""
+    used: dict[str, DataFrame] = {}
 
+    def bind(match: re.Match) -> str:
+        name = match[0]
+        if name not in frames:
+            return name
+        key = name.replace(".", "__")
+        if key not in used:
+            used[key] = frames[name]()
+        return "{" + key + "}"
 
-def _ensure_database(spark: SparkSession, schema: str, root: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(schema)} LOCATION '{root}/_catalog/{schema}'")
+    bound = re.sub(r"(?<![\w.])[A-Za-z_]\w*\.[A-Za-z_]\w*(?![\w.])", bind, text.replace("{", "{{").replace("}", "}}"))
+    return spark.sql(bound, **used) if used else spark.sql(text)
 
 
-def expose_table(spark: SparkSession, env: Environment, schema: str, table: str, root: str) -> None:
-    """Make ``schema.table`` a catalog view over the table's current files."""
-    commit = tables.latest_commit(spark, env.path(schema, table))
-    if commit is not None:
-        paths = [f"{env.path(schema, table)}/_data/{p}" for p in commit.parts]
-    else:
-        paths = [env.path(schema, table)]
-    body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-    _ensure_database(spark, schema, root)
-    spark.sql(f"CREATE OR REPLACE VIEW {_q(schema)}.{_q(table)} AS {body}")
+def table_frames(spark: SparkSession, env: Environment) -> dict[str, Callable[[], DataFrame]]:
+    """A reader of the current rows for each table of an environment."""
 
+    def reader(schema: str, table: str) -> Callable[[], DataFrame]:
+        return lambda: env.read(spark, schema, table)
 
-def expose_environment(spark: SparkSession, env: Environment, root: str) -> None:
-    for schema, table in env.all_tables(spark):
-        expose_table(spark, env, schema, table, root)
+    return {f"{s}.{t}": reader(s, t) for s, t in env.all_tables(spark)}
 
 
 def rebuild_views(
-    spark: SparkSession, env: Environment, views: list[ViewDef], root: str
-) -> list[tuple]:
-    """Create ``views`` in ``position`` order; one report row per view."""
-    expose_environment(spark, env, root)
-    failed: set[int] = set()
-    out = []
-    for v in sorted(views, key=lambda x: x.position):
-        row = (v.object_id, v.schema_name, v.object_name, v.kind, v.position)
-        if any(r in failed for r in v.reads):
-            failed.add(v.object_id)
-            out.append(row + ("BLOCKED", "reads a view that could not be rebuilt"))
-            continue
-        try:
-            text = (v.definition or "").strip().rstrip(";")
-            if not text:
-                raise ValueError("no definition")
-            _ensure_database(spark, v.schema_name, root)
-            if v.kind == "matview":
-                query = _CREATE_MATVIEW.sub("", text)
-                tables.write_table(spark.sql(query), env.path(v.schema_name, v.object_name))
-                expose_table(spark, env, v.schema_name, v.object_name, root)
-            else:
-                spark.sql(_CREATE_VIEW.sub("CREATE OR REPLACE VIEW ", text))
-            out.append(row + ("OK", None))
-        except Exception as exc:  # a failed view is reported, and its readers blocked
-            failed.add(v.object_id)
-            out.append(row + ("FAILED", error_text(exc)))
-    return out
+    spark: SparkSession, env: Environment, views: list[ViewDef]
+) -> tuple[list[tuple], dict[str, Callable[[], DataFrame]]]:
+    """Build ``views`` over ``env``, each after the views that it reads.
+
+    Gives one report row per view, and the frames of all tables and built views by name.  A view
+    is ``FAILED`` if its query does not run, and ``BLOCKED`` if it reads a view that was not
+    built or lies on a cycle or behind one.
+    """
+    frames = table_frames(spark, env)
+    waiting = {v.name: v for v in sorted(views, key=lambda v: v.object_id)}
+    lost: set[str] = set()
+    report: list[tuple] = []
+
+    def add(v: ViewDef, status: str, error: str | None) -> None:
+        place = len(report) + 1 if status != "BLOCKED" or error != ON_CYCLE else None
+        report.append((v.object_id, v.schema_name, v.object_name, v.kind, place, status, error))
+
+    def build(v: ViewDef) -> None:
+        query = _CREATE.sub("", (v.definition or "").strip().rstrip(";"))
+        if not query:
+            raise ValueError("no definition")
+        rows = query_over(spark, query, frames)
+        if v.kind == "matview":
+            tables.write_table(rows, env.path(v.schema_name, v.object_name))
+            frames[v.name] = lambda: env.read(spark, v.schema_name, v.object_name)
+        else:
+            frames[v.name] = lambda: query_over(spark, query, frames)
+
+    while ready := [v for v in waiting.values() if not any(r in waiting for r in v.reads)]:
+        for v in ready:
+            del waiting[v.name]
+            unbuilt = sorted(lost.intersection(v.reads))
+            if unbuilt:
+                add(v, "BLOCKED", f"reads {', '.join(unbuilt)}, which could not be rebuilt")
+                lost.add(v.name)
+                continue
+            try:
+                build(v)
+                add(v, "OK", None)
+            except Exception as exc:  # a failed view is reported, and its readers blocked
+                add(v, "FAILED", error_text(exc))
+                lost.add(v.name)
+    for v in waiting.values():
+        add(v, "BLOCKED", ON_CYCLE)
+    return report, frames

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.operators import graph, verify
+from tableshift.operators import graph, move, verify
 from tableshift.operators.numbering import dense_rank_order
 from tableshift.operators.views import REBUILD_SCHEMA, ViewDef, rebuild_views
 from tableshift.plans.migration import in_scope_schemas
@@ -544,37 +544,20 @@ where o.kind = 'table' and o.schema_name in (select schema_name from scope)
 
 
 def rebuild_views_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate the in-scope views and materialized views in build order in a new environment.
+    """Move the active schemas' tables to a new environment and rebuild their views there.
 
-    The order is the dependency build order; views on or behind a cycle are reported
-    ``BLOCKED`` without a position.  The environment is a fresh one below the shared
-    folder, so views whose input tables are not there are reported ``FAILED`` with the
-    error, and their readers ``BLOCKED``.
+    One row per view of an active schema, with its place in the build order.  The list of view
+    definitions is short and walked on the driver; the rows stay in Spark.
     """
-    objects = _load(spark, data_dir, "catalog_objects")
-    nodes_full = _views(objects).join(_scope(spark, data_dir), "schema_name", "left_semi")
-    nodes = nodes_full.select(F.col("object_id").alias("id"))
-    edges = graph.edges_between(graph.normal_edges(_load(spark, data_dir, "object_depends")), nodes)
-    ordered, blocked = graph.build_order(nodes, edges)
-    reads = edges.groupBy("dep").agg(F.collect_list("ref").alias("reads"))
-    listed = (
-        ordered.join(nodes_full.withColumnRenamed("object_id", "id"), "id")
-        .join(reads.withColumnRenamed("dep", "id"), "id", "left")
-        .select("id", "schema_name", "object_name", "kind", "definition", "position", "reads")
-        .collect()
-    )
-    root = new_work_dir(spark, "rebuild")
-    env = Environment.at(f"{root}/new")
-    views_to_build = [
-        ViewDef(r["id"], r["schema_name"], r["object_name"], r["kind"], r["definition"],
-                r["position"], tuple(r["reads"] or ()))
-        for r in listed
-    ]
-    report = rebuild_views(spark, env, views_to_build, root)
-    built = spark.createDataFrame(report, REBUILD_SCHEMA)
-    left_out = blocked.join(nodes_full.withColumnRenamed("object_id", "id"), "id").select(
-        F.col("id").alias("object_id"), "schema_name", "object_name", "kind",
-        F.lit(None).cast("bigint").alias("position"), F.lit("BLOCKED").alias("status"),
-        F.lit("on or behind a dependency cycle").alias("error"),
-    )
-    return built.unionByName(left_out)
+    old = exports.old_environment(data_dir)
+    env = Environment.at(f"{new_work_dir(spark, 'rebuild')}/new")
+    scope = in_scope_schemas(_load(spark, data_dir, "schema_registry"))
+    active = {r.schema_name for r in scope.select("schema_name").collect()}
+    for schema in old.schemas(spark):
+        if schema in active:
+            move.copy_schema(spark, old, env, schema)
+    listed = _load(spark, data_dir, "view_definitions").join(scope, "schema_name", "left_semi")
+    columns = ["object_id", "schema_name", "object_name", "kind", "definition", "reads"]
+    views = [ViewDef(*r[:5], tuple(r.reads)) for r in listed.select(*columns).collect()]
+    report, _ = rebuild_views(spark, env, views)
+    return spark.createDataFrame(report, REBUILD_SCHEMA)

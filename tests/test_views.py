@@ -6,6 +6,7 @@ import tempfile
 
 from tableshift.operators import move
 from tableshift.operators.views import ViewDef, rebuild_views
+from tableshift.plans import catalog, schedules
 from tableshift.sources import tables
 from tableshift.sources.environment import Environment
 from tests.compare import bag
@@ -21,17 +22,18 @@ def test_rebuild_in_order_over_moved_tables(spark, sf001):
     views = [
         ViewDef(3, "sales", "mv_segment_counts", "matview",
                 "CREATE MATERIALIZED VIEW sales.mv_segment_counts AS SELECT c_mktsegment, count(*) AS n "
-                "FROM sales.v_order_customers GROUP BY c_mktsegment;", 3, (2,)),
+                "FROM sales.v_order_customers GROUP BY c_mktsegment;", ("sales.v_order_customers",)),
         ViewDef(1, "sales", "v_open_orders", "view",
-                "CREATE VIEW sales.v_open_orders AS SELECT * FROM sales.orders WHERE o_orderstatus = 'O';", 1),
+                "CREATE VIEW sales.v_open_orders AS SELECT * FROM sales.orders WHERE o_orderstatus = 'O';", ("sales.orders",)),
         ViewDef(2, "sales", "v_order_customers", "view",
                 "CREATE VIEW sales.v_order_customers AS SELECT o.o_orderkey, c.c_mktsegment "
-                "FROM sales.v_open_orders o JOIN parties.customer c ON c.c_custkey = o.o_custkey;", 2, (1,)),
-        ViewDef(4, "sales", "v_broken", "view", "CREATE VIEW sales.v_broken AS SELECT * FROM sales.nowhere;", 4),
+                "FROM sales.v_open_orders o JOIN parties.customer c ON c.c_custkey = o.o_custkey;", ("sales.v_open_orders", "parties.customer")),
+        ViewDef(4, "sales", "v_broken", "view", "CREATE VIEW sales.v_broken AS SELECT * FROM sales.nowhere;", ("sales.nowhere",)),
         ViewDef(5, "sales", "v_after_broken", "view",
-                "CREATE VIEW sales.v_after_broken AS SELECT * FROM sales.v_broken;", 5, (4,)),
+                "CREATE VIEW sales.v_after_broken AS SELECT * FROM sales.v_broken;", ("sales.v_broken",)),
     ]
-    report = {r[2]: r[5] for r in rebuild_views(spark, target, views, root)}
+    rows, frames = rebuild_views(spark, target, views)
+    report = {r[2]: r[5] for r in rows}
     assert report == {"v_open_orders": "OK", "v_order_customers": "OK", "mv_segment_counts": "OK",
                       "v_broken": "FAILED", "v_after_broken": "BLOCKED"}
     inline = spark.sql(f"""
@@ -41,3 +43,34 @@ def test_rebuild_in_order_over_moved_tables(spark, sf001):
         WHERE o.o_orderstatus = 'O' GROUP BY c.c_mktsegment""")
     stored = tables.read_table(spark, target.path("sales", "mv_segment_counts"))
     assert bag(stored.collect()) == bag(inline.collect())
+    assert frames["sales.v_open_orders"]().count() == inline_open(spark, sf001)
+    assert not spark.catalog.databaseExists("sales")
+
+
+def inline_open(spark, folder):
+    return spark.read.parquet(f"{folder}/orders.parquet").where("o_orderstatus = 'O'").count()
+
+
+def test_listed_views_are_rebuilt_over_moved_rows(spark, sf001):
+    report = {r.object_name: r for r in catalog.rebuild_views_in_order(spark, sf001).collect()}
+    assert {r.status for r in report.values()} == {"OK", "FAILED", "BLOCKED"}
+    assert report["v_nation_region"].status == report["v_supplier_place"].status == "OK"
+    assert report["v_nation_region"].position < report["v_supplier_place"].position
+    assert "price_list" in report["v_listed_prices"].error
+    assert report["mv_price_gaps"].status == "BLOCKED"
+    assert report["v_ring_a"].position is None
+
+
+def test_loads_run_in_order_for_each_target(spark, sf001):
+    report = {r.job_id: r for r in schedules.run_etl_loads(spark, sf001).collect()}
+    orders = spark.read.parquet(f"{sf001}/orders.parquet")
+    assert report[2].rows_written == orders.where("o_orderstatus = 'O'").count()
+    assert (report[8].status, report[12].status) == ("FAILED", "FAILED")
+    assert report[14].rows_written == 0
+    # The replaced and appended lines are what the later job reads and what goes out.
+    lines = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    recent, closed = lines.where("l_shipdate >= DATE '1996-01-01'"), lines.where("l_linestatus = 'F'")
+    columns = ["l_orderkey", "l_partkey", "l_suppkey", "l_shipdate"]
+    distinct = recent.select(columns).union(closed.select(columns)).distinct()
+    assert report[10].rows_written == distinct.count()
+    assert report[13].rows_written == distinct.select("l_suppkey", "l_partkey").distinct().count()
