@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.sizes import estimate_rows, size_pretty
+from tableshift.sources import tables
 from tableshift.sources.environment import Environment
 
 ROW_COUNTS_SCHEMA = "schema_name string, table_name string, row_count bigint"
+COMPARISON_SCHEMA = (
+    "schema_name string, table_name string, only_source bigint, only_target bigint, identical boolean"
+)
+SIZES_SCHEMA = "schema_name string, table_name string, size_bytes bigint"
 
 
 def row_counts(spark: SparkSession, env: Environment) -> DataFrame:
@@ -43,6 +49,57 @@ def reconcile(source_counts: DataFrame, target_counts: DataFrame) -> DataFrame:
     return both.select("schema_name", "table_name", "rows_source", "rows_target", matches.alias("matches"))
 
 
+def differing_rows(source: DataFrame | None, target: DataFrame | None) -> DataFrame:
+    """``side, surplus, row``: each different row that one side holds more often, and by how much.
+
+    Rows are equal if all columns are, matched by name; NULL equals NULL and NaN equals NaN.  A
+    column that one side lacks is NULL there, and an absent side has no rows.  Each task adds up
+    its repeats first, so a row that occurs very often costs the shuffle no more than another.
+    """
+    names = list(dict.fromkeys(c for df in (source, target) if df is not None for c in df.columns))
+    counted = []
+    for df, weight in ((source, 1), (target, -1)):
+        if df is not None:
+            row = F.struct(*[(df[c] if c in df.columns else F.lit(None)).alias(c) for c in names])
+            counted.append(df.select(row.alias("row"), F.lit(weight).cast("bigint").alias("n")))
+    net = reduce(DataFrame.unionAll, counted).groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0")
+    side = F.when(F.col("n") > 0, "source").otherwise("target")
+    return net.select(side.alias("side"), F.abs("n").alias("surplus"), "row")
+
+
+def compare(
+    spark: SparkSession,
+    source: Environment,
+    target: Environment,
+    differences: Environment,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Compare every table of two environments row by row.
+
+    The differing rows of each table (see ``differing_rows``) are written to ``differences``
+    under its schema and name, and counted from there.  A table is ``identical`` if both sides
+    have it and no row differs.
+    """
+    held = [set(env.all_tables(spark)) for env in (source, target)]
+    names = sorted(held[0] | held[1])
+
+    def one(name: tuple[str, str]) -> tuple:
+        sides = [env.read(spark, *name) if name in of else None for env, of in zip((source, target), held, strict=True)]
+        tables.write_table(differing_rows(*sides), differences.path(*name))
+        surplus = differences.read(spark, *name).groupBy("side").agg(F.sum("surplus").alias("n")).collect()
+        found = {r.side: r.n for r in surplus}
+        return *name, found.get("source", 0), found.get("target", 0), None not in sides and not found
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return spark.createDataFrame(list(pool.map(one, names)), COMPARISON_SCHEMA)
+
+
+def stored_sizes(spark: SparkSession, env: Environment, schemas: list[str]) -> DataFrame:
+    """``size_bytes`` of the files that hold the current rows of each table of ``schemas``."""
+    sizes = [(s, t, tables.stored_bytes(spark, env.path(s, t))) for s in schemas for t in env.table_names(spark, s)]
+    return spark.createDataFrame(sizes, SIZES_SCHEMA)
+
+
 def migration_summary(report: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per schema: tables copied and failed, rows on each side.
 

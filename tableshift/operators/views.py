@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,11 @@ def table_frames(spark: SparkSession, env: Environment) -> dict[str, Callable[[]
 
 
 def rebuild_views(
-    spark: SparkSession, env: Environment, views: list[ViewDef]
+    spark: SparkSession, env: Environment, views: list[ViewDef], parallelism: int = 4
 ) -> tuple[list[tuple], dict[str, Callable[[], DataFrame]]]:
     """Build ``views`` over ``env``, each after the views that it reads.
 
-    Gives one report row per view, and the frames of all tables and built views by name.  A view
+    Views that do not wait for one another are built side by side.  Gives one report row per view, and the frames of all tables and built views by name.  A view
     is ``FAILED`` if its query does not run, and ``BLOCKED`` if it reads a view that was not
     built or lies on a cycle or behind one.
     """
@@ -88,6 +89,14 @@ def rebuild_views(
         place = len(report) + 1 if status != "BLOCKED" or error != ON_CYCLE else None
         report.append((v.object_id, v.schema_name, v.object_name, v.kind, place, status, error))
 
+    def built(v: ViewDef) -> str | None:
+        """The error that stopped a view, or None."""
+        try:
+            build(v)
+        except Exception as exc:  # a failed view is reported, and its readers blocked
+            return error_text(exc)
+        return None
+
     def build(v: ViewDef) -> None:
         query = _CREATE.sub("", (v.definition or "").strip().rstrip(";"))
         if not query:
@@ -99,20 +108,32 @@ def rebuild_views(
         else:
             frames[v.name] = lambda: query_over(spark, query, frames)
 
-    while ready := [v for v in waiting.values() if not any(r in waiting for r in v.reads)]:
-        for v in ready:
-            del waiting[v.name]
-            unbuilt = sorted(lost.intersection(v.reads))
-            if unbuilt:
-                add(v, "BLOCKED", f"reads {', '.join(unbuilt)}, which could not be rebuilt")
-                lost.add(v.name)
-                continue
-            try:
-                build(v)
-                add(v, "OK", None)
-            except Exception as exc:  # a failed view is reported, and its readers blocked
-                add(v, "FAILED", error_text(exc))
-                lost.add(v.name)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        while ready := [v for v in waiting.values() if not any(r in waiting for r in v.reads)]:
+            unbuilt = {v.name: sorted(lost.intersection(v.reads)) for v in ready}
+            errors = dict(zip((v.name for v in ready), pool.map(lambda v: None if unbuilt[v.name] else built(v), ready), strict=True))
+            for v in ready:
+                del waiting[v.name]
+                if unbuilt[v.name]:
+                    add(v, "BLOCKED", f"reads {', '.join(unbuilt[v.name])}, which could not be rebuilt")
+                else:
+                    add(v, "FAILED" if errors[v.name] else "OK", errors[v.name])
+                if unbuilt[v.name] or errors[v.name]:
+                    lost.add(v.name)
     for v in waiting.values():
         add(v, "BLOCKED", ON_CYCLE)
     return report, frames
+
+
+def rebuild_listed_views(spark: SparkSession, env: Environment, definitions: DataFrame) -> DataFrame:
+    """Rebuild the views of a table of definitions over ``env`` and report each.
+
+    ``definitions`` holds ``object_id, schema_name, object_name, kind, definition, reads``.  The list
+    is short and walked on the driver; the rows stay in Spark.  The report is also kept as the
+    environment's ``_reports/view_report``.
+    """
+    columns = ["object_id", "schema_name", "object_name", "kind", "definition", "reads"]
+    views = [ViewDef(*r[:5], tuple(r.reads)) for r in definitions.select(*columns).collect()]
+    report = spark.createDataFrame(rebuild_views(spark, env, views)[0], REBUILD_SCHEMA)
+    tables.write_table(report, env.path("_reports", "view_report"))
+    return report

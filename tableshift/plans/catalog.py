@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tableshift.operators import graph, move, verify
 from tableshift.operators.numbering import dense_rank_order
-from tableshift.operators.views import REBUILD_SCHEMA, ViewDef, rebuild_views
+from tableshift.operators.views import rebuild_listed_views
 from tableshift.plans.migration import in_scope_schemas
 from tableshift.sources import exports, tables
 from tableshift.sources.environment import Environment
@@ -546,8 +546,7 @@ where o.kind = 'table' and o.schema_name in (select schema_name from scope)
 def rebuild_views_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the active schemas' tables to a new environment and rebuild their views there.
 
-    One row per view of an active schema, with its place in the build order.  The list of view
-    definitions is short and walked on the driver; the rows stay in Spark.
+    One row per view of an active schema, with its place in the build order.
     """
     old = exports.old_environment(data_dir)
     env = Environment.at(f"{new_work_dir(spark, 'rebuild')}/new")
@@ -557,7 +556,4 @@ def rebuild_views_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         if schema in active:
             move.copy_schema(spark, old, env, schema)
     listed = _load(spark, data_dir, "view_definitions").join(scope, "schema_name", "left_semi")
-    columns = ["object_id", "schema_name", "object_name", "kind", "definition", "reads"]
-    views = [ViewDef(*r[:5], tuple(r.reads)) for r in listed.select(*columns).collect()]
-    report, _ = rebuild_views(spark, env, views)
-    return spark.createDataFrame(report, REBUILD_SCHEMA)
+    return rebuild_listed_views(spark, env, listed)

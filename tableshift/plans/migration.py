@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshift.operators import move, rules, verify
+from tableshift.operators.views import rebuild_listed_views
 from tableshift.sources import exports, tables
 from tableshift.sources.environment import Environment
 from tableshift.session import new_work_dir
@@ -62,17 +63,43 @@ from first where rn = 1
 """
 
 
-def migrate_active_schemas(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def _move_order(plan: DataFrame) -> list[str]:
+    """The schemas of a migration plan in the order in which they move."""
+    return [r["schema_name"] for r in plan.orderBy("position").select("schema_name").collect()]
+
+
+def migrate_active_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    parallelism: int = 4,
+    target_root: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
     """Move every active schema to a new environment and total the copies per schema.
 
     Schemas go in plan order; each table is copied whole and published only when its
-    count checks out.  Every in-scope schema gets a row, also one with no source tables.
+    count checks out.  Once all rows have arrived, the views of these schemas are rebuilt over
+    them, if the export lists any.  Every in-scope schema gets a row, also one with no source
+    tables.  A stopped run is taken up again with the same ``target_root`` and ``run_id``.
     """
     plan = migration_plan(spark, data_dir)
-    order = [r["schema_name"] for r in plan.orderBy("position").select("schema_name").collect()]
-    target = Environment.at(f"{new_work_dir(spark, 'migrate')}/new")
-    run_id = f"run-{uuid.uuid4().hex[:12]}"
-    report = move.migrate(spark, exports.old_environment(data_dir), target, order, run_id, parallelism)
+    order = _move_order(plan)
+    target = Environment.at(target_root or f"{new_work_dir(spark, 'migrate')}/new")
+
+    def rebuild() -> None:
+        if tables.path_exists(spark, exports.table_path(data_dir, "view_definitions")):
+            listed = exports.load(spark, data_dir, "view_definitions")
+            rebuild_listed_views(spark, target, listed.join(plan, "schema_name", "left_semi"))
+
+    report = move.migrate(
+        spark,
+        exports.old_environment(data_dir),
+        target,
+        order,
+        run_id or f"run-{uuid.uuid4().hex[:12]}",
+        parallelism,
+        after_tables=rebuild,
+    )
     summary = verify.migration_summary(report)
     joined = plan.select("schema_name", "position").join(summary, "schema_name", "left")
     return joined.select(
@@ -109,6 +136,75 @@ group by a.schema_name
 """
 
 
+def schema_sizes_after_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the active schemas and set each one's stored bytes beside those in the old environment.
+
+    Sizes are those of the files that hold the current rows, smallest schema first.
+    """
+    old = exports.old_environment(data_dir)
+    target = Environment.at(f"{new_work_dir(spark, 'sizes')}/new")
+    order = _move_order(migration_plan(spark, data_dir))
+    move.migrate(spark, old, target, order, f"run-{uuid.uuid4().hex[:12]}")
+    before, after = (
+        verify.stored_sizes(spark, env, order).groupBy("schema_name").agg(
+            F.count("*").alias("n_tables"), F.sum("size_bytes").alias("bytes")
+        )
+        for env in (old, target)
+    )
+    both = before.select("schema_name", F.col("bytes").alias("bytes_source")).join(
+        after.withColumnRenamed("bytes", "bytes_target"), "schema_name", "left"
+    )
+    # One row for each schema, so one task can number them.
+    smallest_first = Window.orderBy("bytes_target", "schema_name")
+    return both.select(
+        "schema_name",
+        F.coalesce("n_tables", F.lit(0)).cast("bigint").alias("n_tables"),
+        "bytes_source",
+        F.coalesce("bytes_target", F.lit(0)).cast("bigint").alias("bytes_target"),
+    ).withColumn("position", F.row_number().over(smallest_first).cast("bigint"))
+
+
+def refresh_environment(
+    spark: SparkSession,
+    master: Environment,
+    old: Environment,
+    registry: DataFrame,
+    definitions: DataFrame,
+    at: dt.datetime | None = None,
+) -> DataFrame:
+    """Build a fresh environment from a snapshot of ``master`` and the active schemas of ``old``.
+
+    The master's tables are frozen and restored; each table of an active schema of ``old`` then
+    replaces the restored one of its name, and the views of these schemas are rebuilt from
+    ``definitions`` over all rows.  Neither source is changed.  One row per table: its ``origin``
+    (``snapshot`` or ``old``), the rows there and those read back from the new environment, and
+    ``OK`` if they agree, else ``FAILED``.
+    """
+    root = new_work_dir(spark, "refresh")
+    at = at or dt.datetime.now(dt.timezone.utc)
+    recorded = move.snapshot(spark, master, f"{root}/snapshots", "master", at)
+    snapshot_id = move.snapshot_id_for("master", at)
+    log = tables.read_table(spark, f"{root}/snapshots/_snapshot_log").first()
+    new = Environment.at(f"{root}/new")
+    frozen = Environment.at(f"{root}/snapshots/{snapshot_id}")
+    restored = move.restore(spark, frozen, recorded, snapshot_id, log["status"], new)
+    restored = restored.select(
+        "schema_name", "table_name", F.lit("snapshot").alias("origin"), F.col("rows_recorded").alias("rows_source"), "status"
+    )
+    plan = plan_from_registry(registry)
+    listed = definitions.join(plan, "schema_name", "left_semi")
+    moved = move.migrate(
+        spark, old, new, _move_order(plan), snapshot_id, after_tables=lambda: rebuild_listed_views(spark, new, listed)
+    ).select("schema_name", "table_name", F.lit("old").alias("origin"), "rows_source", "status")
+    names = ["schema_name", "table_name"]
+    expected = restored.join(moved, names, "left_anti").unionByName(moved)
+    counts = verify.row_counts(spark, new).withColumnRenamed("row_count", "rows_target")
+    agree = (F.col("status") == "OK") & F.col("rows_source").eqNullSafe(F.col("rows_target"))
+    return expected.join(counts, names, "left").select(
+        *names, "origin", "rows_source", "rows_target", F.when(agree, "OK").otherwise("FAILED").alias("status")
+    )
+
+
 def copy_schema_tables(
     spark: SparkSession, data_dir: str, schema: str = "sales", only: list[str] | None = None
 ) -> DataFrame:

@@ -143,6 +143,20 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return out
 
 
+def stored_bytes(spark: SparkSession, table: str) -> int:
+    """Bytes of the files that hold a table's current rows.
+
+    Files of replaced versions and of unfinished writes do not count.
+    """
+    commit = latest_commit(spark, table)
+    folders = [table] if commit is None else [f"{table}/{_DATA}/{part}" for part in commit.parts]
+    total = 0
+    for folder in folders:
+        fs, p = _hadoop(spark, folder)
+        total += fs.getContentSummary(p).getLength()
+    return total
+
+
 @dataclass(frozen=True)
 class WriteResult:
     version: int
