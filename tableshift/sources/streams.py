@@ -6,10 +6,15 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableshift.operators.verify import latest_per_key
 from tableshift.sources import tables
 
+#: The column that numbers the updates of a result table.
+_TURN = "_turn"
+
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of a folder, or over one Parquet file.
@@ -42,11 +47,15 @@ def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
     return f"{stream}-{epoch}"
 
 
-def merge_into_table(updates: DataFrame, table: str, keys: list[str], batch_id: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; keep every other row.
+def merge_into_table(
+    updates: DataFrame, table: str, keys: list[str], batch_id: str, most_parts: int = 20
+) -> None:
+    """Make ``updates`` the current rows of their ``keys``; other rows stay as they are.
 
-    Written as one commit tagged ``batch_id``, so a micro-batch replayed after a failure
-    is applied once.
+    Only the updates are appended, numbered by the table's version, so a micro-batch costs what it
+    changed.  Once the table consists of ``most_parts`` appends, older rows are dropped in the same
+    commit.  The commit is tagged ``batch_id``, so a micro-batch replayed after a failure is
+    applied once.
     """
     spark = updates.sparkSession
     commit = tables.latest_commit(spark, table)
@@ -54,9 +63,17 @@ def merge_into_table(updates: DataFrame, table: str, keys: list[str], batch_id:
         # The batch has to run all the same, for the stream to bring its state up to date.
         updates.write.format("noop").mode("overwrite").save()
         return
-    if commit is None:
-        merged = updates
-    else:
-        current = tables.read_table(spark, table)
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    tables.write_table(merged, table, "replace", batch_id=batch_id)
+    rows = updates.withColumn(_TURN, F.lit(0 if commit is None else commit.version).cast("bigint"))
+    mode = "append"
+    if commit is not None and len(commit.parts) >= most_parts:
+        rows, mode = _newest(tables.read_table(spark, table).unionByName(rows), keys), "replace"
+    tables.write_table(rows, table, mode, batch_id=batch_id)
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return latest_per_key(rows, keys, [F.col(_TURN)])
+
+
+def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table kept by ``merge_into_table``."""
+    return _newest(tables.read_table(spark, table), keys).drop(_TURN)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tableshift.functions import details as D
 from tableshift.session import new_work_dir
-from tableshift.sources import exports, streams, tables
+from tableshift.sources import exports, streams
 
 INBOX_SCHEMA = "insert_ts timestamp_ntz, job_id bigint, details string"
+#: The result table holds updates; its newest row for each of these is the current one.
+RESULT_KEYS = ["job_id", "day"]
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def follow(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         name = streams.batch_name(spark, checkpoint, epoch)
-        streams.merge_into_table(batch, result_table, ["job_id", "day"], name)
+        streams.merge_into_table(batch, result_table, RESULT_KEYS, name)
 
     writer = (
         outcome_counts(records)
@@ -63,7 +65,7 @@ def stream_history_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox from its start and return the final counts per job and day."""
     root = new_work_dir(spark, "history-stream")
     follow(spark, exports.table_path(data_dir, "history_inbox"), f"{root}/counts", f"{root}/checkpoint")
-    return tables.read_table(spark, f"{root}/counts")
+    return streams.current_rows(spark, f"{root}/counts", RESULT_KEYS)
 
 
 STREAM_HISTORY_OUTCOMES_SQL = """

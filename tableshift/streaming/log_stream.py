@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.loglines import is_deciding, status_of, trimmed
 from tableshift.session import new_work_dir
-from tableshift.sources import exports, streams, tables
+from tableshift.sources import exports, streams
 
 LINE_SCHEMA = "run_id string, script string, line_no bigint, line string, logged_at timestamp_ntz"
+#: The result table holds updates; its newest row for each of these is the current one.
+RESULT_KEYS = ["run_id"]
 
 
 def outcome_aggregate(lines: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def follow(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         name = streams.batch_name(spark, checkpoint, epoch)
-        streams.merge_into_table(batch, result_table, ["run_id"], name)
+        streams.merge_into_table(batch, result_table, RESULT_KEYS, name)
 
     writer = (
         outcome_aggregate(lines)
@@ -76,4 +78,4 @@ def follow_run_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the run log from its first line and return the final outcomes."""
     root = new_work_dir(spark, "log-stream")
     follow(spark, exports.table_path(data_dir, "run_log_lines"), f"{root}/outcomes", f"{root}/checkpoint")
-    return tables.read_table(spark, f"{root}/outcomes")
+    return streams.current_rows(spark, f"{root}/outcomes", RESULT_KEYS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableshift.operators import move, ordered
 from tableshift.plans import history
 from tableshift.session import new_work_dir
-from tableshift.sources import tables
+from tableshift.sources import streams, tables
 from tableshift.streaming import log_stream
 
 
@@ -98,7 +98,7 @@ def test_a_stream_resumes_at_once_and_a_new_checkpoint_loses_nothing(spark):
     source, table = f"{root}/lines", f"{root}/outcomes"
 
     def outcomes():
-        return {r.run_id: r.status for r in tables.read_table(spark, table).collect()}
+        return {r.run_id: r.status for r in streams.current_rows(spark, table, ["run_id"]).collect()}
 
     lines(spark, source, "a", ["start"])
     log_stream.follow(spark, source, table, f"{root}/one")
@@ -117,3 +117,15 @@ def test_a_stream_resumes_at_once_and_a_new_checkpoint_loses_nothing(spark):
     log_stream.follow(spark, source, table, f"{root}/two")
     assert outcomes() == {"a": "completed", "b": "failed", "c": "running"}
     assert json.loads(tables._read_file(spark, f"{root}/two/metadata"))["id"]
+
+
+def test_stream_updates_replace_rows_also_when_old_ones_are_dropped(spark):
+    table = f"{new_work_dir(spark, 'test')}/t"
+    for turn in range(7):
+        rows = [(None, turn), (turn % 2, turn)]
+        streams.merge_into_table(spark.createDataFrame(rows, "k int, v int"), table, ["k"], f"b{turn}", most_parts=3)
+        assert len(tables.latest_commit(spark, table).parts) <= 3
+    # A batch that is replayed changes nothing.
+    streams.merge_into_table(spark.createDataFrame([(0, 99)], "k int, v int"), table, ["k"], "b3")
+    found = streams.current_rows(spark, table, ["k"]).collect()
+    assert {(r.k, r.v) for r in found} == {(None, 6), (0, 6), (1, 5)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableshift.operators import move
 from tableshift.operators.logs import run_outcomes
 from tableshift.plans import history, logs
-from tableshift.sources import tables
+from tableshift.sources import streams, tables
 from tableshift.sources.environment import Environment
 from tableshift.streaming import history_stream, log_stream
 from tests.compare import bag
@@ -44,7 +44,7 @@ def test_log_stream_equals_batch_across_batches_and_restart(spark, sf001):
     for p in parts[3:]:
         spark.read.parquet(p).write.mode("append").parquet(incoming)
     log_stream.follow(spark, incoming, result, ck, max_files=2)
-    got = tables.read_table(spark, result).select("run_id", "status", "line_no", "message").collect()
+    got = streams.current_rows(spark, result, ["run_id"]).select("run_id", "status", "line_no", "message").collect()
     want = run_outcomes(lines).collect()
     assert bag(got) == bag(want)
 
@@ -56,12 +56,12 @@ def test_history_stream_equals_batch(spark, sf001):
     result, ck = f"{root}/counts", f"{root}/ck"
     source = f"{root}/in/*"
     history_stream.follow(spark, source, result, ck, max_files=1)
-    got = tables.read_table(spark, result).collect()
+    got = streams.current_rows(spark, result, ["job_id", "day"]).collect()
     want = history_stream.outcome_counts(inbox).collect()
     assert bag(got) == bag(want)
     # Running again over the same files changes nothing.
     history_stream.follow(spark, source, result, ck)
-    assert bag(tables.read_table(spark, result).collect()) == bag(want)
+    assert bag(streams.current_rows(spark, result, ["job_id", "day"]).collect()) == bag(want)
 
 
 def test_copy_replaces_and_a_corrupt_table_fails_alone(spark, sf001):
