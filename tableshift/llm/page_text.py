@@ -32,6 +32,8 @@ BLOCKS = CONTAINERS | set(
 UNWANTED = set(
     "head title nav aside footer form script style noscript template iframe object svg button select textarea".split()
 )
+#: Containers of a whole page, whose class may name a part that it has.
+WHOLE = {"html", "body", "main"}
 #: Words in a class or id that mark the same.
 UNWANTED_NAMES = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|"
@@ -69,7 +71,7 @@ class Page(HTMLParser):
             return
         above = self.open[-1] if self.open else ("", "", False)
         names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
-        unwanted = tag in UNWANTED or bool(names and UNWANTED_NAMES.search(names))
+        unwanted = tag in UNWANTED or bool(names and tag not in WHOLE and UNWANTED_NAMES.search(names))
         # The heading of an article belongs to it, that of a page does not.
         unwanted |= tag == "header" and not re.search("/(article|main)", above[1])
         if tag in CONTAINERS or unwanted:

@@ -19,6 +19,7 @@ def test_the_article_comes_out_whole(spark, box):
     rows = [(i, f"http://a.org/{i}", PAGE.format(i=i, box=box, end=box.split()[0])) for i in range(12)]
     rows += [(20, "http://a.org/x", "<p>No &amp template</p>"), (21, None, None), (22, "http://b.org", "")]
     rows += [(23, "http://c.org", rows[3][2]), (3, "http://a.org/3", rows[3][2])]
+    rows += [(24, "http://d.org", '<body class="has-sidebar"><p>Text</p><article class="comment">Me too</article></body>')]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))
     found = [(r.id, r.text) for r in extract(pages).collect()]
     assert len(found) == len(rows)
@@ -28,4 +29,5 @@ def test_the_article_comes_out_whole(spark, box):
     assert texts[20] == "No & template"
     assert texts[21] == texts[22] == ""
     assert texts[23] == texts[3]
+    assert texts[24] == "Text"
     assert extract(pages.limit(0)).count() == 0
