@@ -216,7 +216,10 @@ def _decoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Recor
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            texts = coder.decode([x or [] for x in part.column("pieces").to_pylist()], num_threads=1)
+            pieces = part.column("pieces")
+            ids, borders = pieces.values.to_numpy(), pieces.offsets.to_numpy()
+            # As slices of one array: lists of numbers take longer to make than to decode.
+            texts = coder.decode(np.split(ids[: borders[-1]], borders[:-1])[1:], num_threads=1)
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"]
             )
@@ -237,7 +240,8 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report token counts and digests of ids and text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return digests(decode(encode(docs, model), model))
+    # The digests need no offsets, so these are not passed through the decoder.
+    return digests(decode(encode(docs, model).select("id", "pieces"), model))
 
 
 def digests(decoded: DataFrame) -> DataFrame:

@@ -55,6 +55,14 @@ def test_empty_table_gives_no_rows(spark, model):
     assert pieces.decode(pieces.encode(docs, model), model).count() == 0
 
 
+def test_many_rows_decode_to_their_own_texts(spark, model):
+    texts = [None if i % 7 == 0 else "" if i % 5 == 0 else f"row {i}" for i in range(1300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    encoded = pieces.encode(docs, model).selectExpr("id", "if(id % 7 = 0, null, pieces) as pieces")
+    found = {r.id: r.decoded for r in pieces.decode(encoded, model).collect()}
+    assert found == {i: t or "" for i, t in enumerate(texts)}
+
+
 def _units(keys: dict[bytes, int]) -> np.ndarray:
     """A small double-array trie over the keys, each placed where no other one stands."""
     trie: dict = {}
