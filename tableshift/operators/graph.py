@@ -57,13 +57,11 @@ def dependents_by_hop(edges: DataFrame, seeds: DataFrame, hops: int) -> DataFram
     return reduce(DataFrame.unionByName, found)
 
 
-def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Depth (longest path from a root) and position for every node not blocked by a cycle.
+def depths(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, depth`` (longest path from a root) of every node not blocked by a cycle, and the rest.
 
     Rounds peel the nodes whose every input is already placed: round ``d`` places depth
-    ``d``.  Nodes never placed lie on a cycle or read one.  Returns ``(ordered, blocked)``:
-    ``ordered`` has ``id, depth, position`` (position by depth, then id), ``blocked`` the
-    ids left out.
+    ``d``.  Nodes never placed, the second frame's ``id``, lie on a cycle or read one.
     """
     remaining, _ = _cut(nodes.select("id").distinct())
     live, _ = _cut(edges_between(edges, remaining))
@@ -84,10 +82,15 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
         ordered = reduce(DataFrame.unionByName, placed)
     else:
         ordered = spark.createDataFrame([], "id bigint, depth int")
-    ordered = dense_rank_order(ordered, ["depth", "id"], "position")
     return ordered, remaining
 
 
+def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, depth, position`` (by depth, then id) of the nodes with a depth, and the ids left out."""
+    placed, blocked = depths(nodes, edges)
+    return dense_rank_order(placed, ["depth", "id"], "position"), blocked
+
+
 def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop nodes without an incoming or an outgoing edge until none is left to drop.
 

@@ -1,4 +1,4 @@
-"""Load rules as set-based DataFrame checks: fit columns, NOT NULL, length, type, keys.
+"""Load rules as set-based DataFrame tests: fit columns, NOT NULL, length, type, keys.
 
 Parquet tables enforce no constraint, so the rules a target table declares are applied as
 DataFrame operators: ``conform`` fits rows to the target columns, ``check_rows`` counts

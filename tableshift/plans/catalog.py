@@ -7,6 +7,8 @@ schema is in scope when a registry row with exactly that name has ``active = 1``
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tableshift.sources import exports, tables
 from tableshift.sources.environment import Environment
 from tableshift.session import materialize, new_work_dir
 
+LOG = logging.getLogger(__name__)
+
 
 def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return exports.load(spark, data_dir, name)
@@ -109,25 +113,26 @@ select cast(hop as integer) as hop, dep as dep_object_id, ref as ref_object_id f
 """
 
 
-def view_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scoped_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views of in-scope schemas: ``id, schema_name, object_name``."""
+    views = _views(_load(spark, data_dir, "catalog_objects")).join(_scope(spark, data_dir), "schema_name", "left_semi")
+    return views.select(F.col("object_id").alias("id"), "schema_name", "object_name")
+
+
+def view_build_order(spark: SparkSession, data_dir: str, left_out: str | None = None) -> DataFrame:
     """In-scope views ordered so each follows every view it reads, with depth.
 
-    Views on a cycle or reading one are left out of the order; they are written to a
-    ``blocked_views`` table beside the job's output so that they can be reported.
+    Views on a cycle or reading one have no place in the order; they are written to the table
+    ``left_out``, by default a new one that the log names.
     """
-    objects = _load(spark, data_dir, "catalog_objects")
-    nodes_full = _views(objects).join(_scope(spark, data_dir), "schema_name", "left_semi")
-    nodes = nodes_full.select(F.col("object_id").alias("id"))
+    views = _scoped_views(spark, data_dir)
     edges = graph.normal_edges(_load(spark, data_dir, "object_depends"))
-    ordered, blocked = graph.build_order(nodes, edges)
-    blocked_table = f"{new_work_dir(spark, 'build-order')}/blocked_views"
-    tables.write_table(
-        blocked.join(nodes_full.withColumnRenamed("object_id", "id"), "id").select(
-            F.col("id").alias("object_id"), "schema_name", "object_name"
-        ),
-        blocked_table,
-    )
-    return ordered.join(nodes_full.withColumnRenamed("object_id", "id"), "id").select(
+    ordered, blocked = graph.build_order(views.select("id"), edges)
+    left_out = left_out or f"{new_work_dir(spark, 'build-order')}/left_out"
+    n = tables.write_table(blocked.join(views, "id").withColumnRenamed("id", "object_id"), left_out).rows_written
+    if n:
+        LOG.warning("%d views on or behind a dependency cycle are listed in %s", n, left_out)
+    return ordered.join(views, "id").select(
         F.col("id").alias("object_id"),
         "schema_name",
         "object_name",
@@ -136,6 +141,14 @@ def view_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def views_without_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope views that no build order can hold, as they lie on a dependency cycle or read one."""
+    views = _scoped_views(spark, data_dir)
+    edges = graph.normal_edges(_load(spark, data_dir, "object_depends"))
+    _, blocked = graph.depths(views.select("id"), edges)
+    return blocked.join(views, "id").select(F.col("id").alias("object_id"), "schema_name", "object_name")
+
+
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views on a dependency cycle, grouped by strongly connected group."""
     objects = _load(spark, data_dir, "catalog_objects")

@@ -78,7 +78,7 @@ def migrate_active_schemas(
     """Move every active schema to a new environment and total the copies per schema.
 
     Schemas go in plan order; each table is copied whole and published only when its
-    count checks out.  Once all rows have arrived, the views of these schemas are rebuilt over
+    count is right.  Once all rows have arrived, the views of these schemas are rebuilt over
     them, if the export lists any.  Every in-scope schema gets a row, also one with no source
     tables.  A stopped run is taken up again with the same ``target_root`` and ``run_id``.
     """

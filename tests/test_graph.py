@@ -9,6 +9,8 @@ import pytest
 
 from tableshift.operators import graph
 from tableshift.plans import catalog
+from tableshift.session import new_work_dir
+from tableshift.sources import tables
 
 
 def _edges(data_dir, scoped):
@@ -234,3 +236,14 @@ def test_schema_move_groups_on_small_tables(spark, tmp_path):
     assert rows["hr"].group_size == 1 and not rows["hr"].in_scope
     assert rows["fresh"].in_scope and rows["fresh"].group_size == 1
     assert rows["tmp"].group_size == 1 and rows["tmp"].reads_schemas == 0
+
+
+def test_views_left_out_are_all_others_and_read_one_another(spark, sf001):
+    table = f"{new_work_dir(spark, 'test')}/left_out"
+    placed = {r.object_id for r in catalog.view_build_order(spark, sf001, table).collect()}
+    left = {r.object_id for r in catalog.views_without_build_order(spark, sf001).collect()}
+    assert left == {r.object_id for r in tables.read_table(spark, table).collect()}
+    scope = catalog._scoped_views(spark, sf001)
+    assert not placed & left and placed | left == {r.id for r in scope.collect()}
+    edges = graph.normal_edges(spark.read.parquet(f"{sf001}/object_depends.parquet")).collect()
+    assert left and {e.dep for e in edges if e.dep in left and e.ref in left} == left
