@@ -1,10 +1,13 @@
 """The main text of web pages, found by deducing the template that a host's pages share.
 
-Pages of one host are made from one template.  Its tokens, here the containers of a page named by
-their path, occur equally often on every page, so tokens that share a vector of occurrences over
-the host's pages form a class.  The classes that hold for most pages and nest inside one another are
-the template; what lies between them are its slots.  The slot with the article is then read from
-every page, without the menus, notices and the like that are nested in it.
+Pages of one host are made from one template.  What belongs to it occurs equally often on the same
+pages, so tokens that share a vector of occurrences over the host's pages form a class.  The tokens
+are whole parts of a page: a layout container with its own text, without the containers in it.  Parts
+are elements of a tree, so they nest whatever class they are in.  Classes that hold for enough pages
+are the template, and the parts whose text differs between pages are its slots, which are read.
+
+Names and tags that commonly mark menus, notices and the like are a help where the text of such a part
+differs between pages.  They do not count for a part that holds most of the text.
 
 Vectors are compared by a digest that Spark aggregates, so a host may have any number of pages.
 """
@@ -14,155 +17,254 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshift.llm.url_filter import host_of
 from tableshift.session import materialize
 
-#: Containers make up a block's path.  They and the other blocks end a line of text.
-CONTAINERS = set("html body main article section div nav aside header footer form ul ol dl table head".split())
-BLOCKS = CONTAINERS | set(
-    "p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre figure figcaption address hr title fieldset details summary".split()
+#: Containers that lay out a page.  Each is a part of it.
+LAYOUT = set("html body main article section div nav aside header footer form".split())
+#: Containers that are parts if they have a name or stand in the body itself, else text of the part around them.
+LISTS = set("ul ol dl table".split())
+#: Elements that end a line of text.
+BLOCKS = LAYOUT | LISTS | set(
+    "head p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre figure figcaption address hr title fieldset details summary".split()
 )
 #: Elements that hold no part of an article, wherever they stand.
 UNWANTED = set(
-    "head title nav aside footer form script style noscript template iframe object svg button select textarea".split()
+    "head title nav aside footer script style noscript template iframe object svg button select textarea".split()
 )
 #: Containers of a whole page, whose class may name a part that it has.
 WHOLE = {"html", "body", "main"}
-#: Words in a class or id that mark the same.
+#: Words in a class or id that mark a part as unwanted.
 UNWANTED_NAMES = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|"
     r"nav|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|widget)(?![a-z])"
 )
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: A marked part with this share of the text is no menu or notice.
+MOST = 0.8
+#: What is known of a part, as bits.
+MARKED, ARTICLE, LARGE = 1, 2, 4
+
+
+def _digest(*names: str) -> int:
+    return int.from_bytes(blake2b("\0".join(names).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 class Page(HTMLParser):
-    """Collects a page's blocks of wanted text, each with the path of its container."""
+    """Collects a page's text in pieces, each with its line and the part that it stands in."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
-        self.containers: Counter[str] = Counter()
+        #: Open elements: tag, part, and whether they are unwanted.
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.up, self.paths, self.names, self.flags = [-1], [""], [""], [0]
+        self.pieces: list[tuple[int, int, str]] = []
+        self.line = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
-        self._end_block()
+        self._end_piece()
 
-    def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text.clear()
-        if text:
-            self.blocks.append((self.open[-1][1] if self.open else "", text))
+    def _end_piece(self) -> None:
+        if self.text:
+            # Blanks at the ends stay, as a line may have several pieces.
+            text = re.sub(r"\s+", " ", "".join(self.text))
+            self.text.clear()
+            self.pieces.append((self.open[-1][1], self.line, text))
+
+    def _end_line(self) -> None:
+        self._end_piece()
+        self.line += 1
+
+    def _end_element(self, at: int) -> None:
+        self._end_piece()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self._end_block()
+            self._end_line()
         elif tag == "br" or tag in ("td", "th"):
             self.text.append(" ")
         if tag in VOID:
             return
-        above = self.open[-1] if self.open else ("", "", False)
-        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
-        unwanted = tag in UNWANTED or bool(names and tag not in WHOLE and UNWANTED_NAMES.search(names))
-        # The heading of an article belongs to it, that of a page does not.
-        unwanted |= tag == "header" and not re.search("/(article|main)", above[1])
-        if tag in CONTAINERS or unwanted:
-            path = f"{above[1]}/{tag}" + "".join(f".{n}" for n in names.split()[:1]) * (tag in CONTAINERS)
-            if tag in CONTAINERS:
-                self.containers[path] += 1
-            self.open.append((tag, path, above[2] or unwanted))
+        _, part, unwanted = self.open[-1]
+        unwanted |= tag in UNWANTED
+        if not unwanted:
+            names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+            marked = tag == "form" or bool(names and tag not in WHOLE and UNWANTED_NAMES.search(names))
+            # The heading of an article belongs to it, that of a page does not.
+            marked |= tag == "header" and not re.search("/(article|main)", self.paths[part])
+            in_body = self.paths[part].endswith("/body")
+            if marked or tag in LAYOUT or (tag in LISTS and (names or in_body)):
+                self._end_piece()
+                self.up.append(part)
+                self.paths.append(f"{self.paths[part]}/{tag}")
+                self.names.append(re.sub(r"\d+", "0", names))
+                self.flags.append(MARKED * marked | ARTICLE * (tag in ("article", "main")))
+                part = len(self.up) - 1
+        self.open.append((tag, part, unwanted))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self._end_block()
-        for at in range(len(self.open) - 1, -1, -1):
+            self._end_line()
+        for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                self._end_element(at)
+                break
+            # Only the end of a block ends the containers in it.
+            if tag not in BLOCKS and self.open[at][0] in LAYOUT | LISTS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1][2]:
             self.text.append(data)
 
+    def parts(self) -> dict[str, list]:
+        """The page's parts and tokens, by the names in ``PARSED``."""
+        own = [[] for _ in self.up]
+        for part, _, text in self.pieces:
+            own[part].append(text)
+        texts = [" ".join("".join(x).split()) for x in own]
+        held = [len(t) for t in texts]
+        for part in range(len(held) - 1, 0, -1):
+            held[self.up[part]] += held[part]
+        marks, shared, tokens, chars = [], [], Counter(), Counter()
+        for part, (path, text) in enumerate(zip(self.paths, texts)):
+            marked = self.flags[part] & MARKED
+            marks.append(_digest("mark", path, self.names[part]) if marked else None)
+            shared.append(_digest("text", path, text) if text else None)
+            if marked and held[part] >= MOST * held[0]:
+                self.flags[part] |= LARGE
+            for token, size in ((marks[-1], held[part]), (shared[-1], len(text))):
+                if token is not None:
+                    tokens[token] += 1
+                    chars[token] += size
+        return {
+            "up": self.up,
+            "flags": self.flags,
+            "marks": marks,
+            "shared": shared,
+            "part": [p for p, _, _ in self.pieces],
+            "line": [n for _, n, _ in self.pieces],
+            "text": [t for _, _, t in self.pieces],
+            # The page itself is a token too, which every page has.
+            "tokens": [{"token": 0, "mark": False, "n": 1, "chars": held[0]}]
+            + [{"token": t, "mark": t in marks, "n": n, "chars": chars[t]} for t, n in tokens.items()],
+            "page": _digest(*(t for t, f in zip(texts, self.flags) if not f & MARKED)),
+            "total": held[0],
+        }
 
-PARSED = "blocks array<struct<path:string,text:string>>, containers array<struct<path:string,n:int,chars:int>>"
+
+_TOKEN = pa.struct([("token", pa.int64()), ("mark", pa.bool_()), ("n", pa.int32()), ("chars", pa.int64())])
+_KINDS = {
+    **dict.fromkeys(("up", "flags", "part", "line"), pa.list_(pa.int32())),
+    **dict.fromkeys(("marks", "shared"), pa.list_(pa.int64())),
+    "text": pa.list_(pa.string()),
+    "tokens": pa.list_(_TOKEN),
+    "page": pa.int64(),
+    "total": pa.int64(),
+}
+PARSED = (
+    "up array<int>, flags array<int>, part array<int>, line array<int>, marks array<bigint>, shared array<bigint>, "
+    "text array<string>, tokens array<struct<token:bigint,mark:boolean,n:int,chars:bigint>>, page bigint, total bigint"
+)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
-    container = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32()), ("chars", pa.int32())]))
     for batch in batches:
         for start in range(0, len(batch), 200):
-            part = batch.slice(start, 200)
-            blocks, containers = [], []
-            for html in part.column("html"):
-                page = Page(html.as_py())
-                chars = Counter()
-                for path, text in page.blocks:
-                    while path:
-                        chars[path] += len(text)
-                        path = path.rpartition("/")[0]
-                blocks.append([{"path": p, "text": t} for p, t in page.blocks])
-                containers.append([{"path": p, "n": n, "chars": chars[p]} for p, n in page.containers.items()])
-            kept = [part.column(c) for c in ("id", "url", "host")]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(blocks, block), pa.array(containers, container)],
-                ["id", "url", "host", "blocks", "containers"],
-            )
+            rows = batch.slice(start, 200)
+            pages = [Page(html.as_py()).parts() for html in rows.column("html")]
+            kept = [rows.column(c) for c in ("id", "url", "host")]
+            made = [pa.array([p[name] for p in pages], kind) for name, kind in _KINDS.items()]
+            yield pa.RecordBatch.from_arrays([*kept, *made], ["id", "url", "host", *_KINDS])
 
 
-def article_slots(parsed: DataFrame, most_pages: float = 0.5) -> DataFrame:
-    """``host`` and ``slot``: the path of the template's container that holds the article.
+def templates(parsed: DataFrame, most_pages: float = 0.5, least_pages: int = 3, least_class: int = 3) -> DataFrame:
+    """``host``, and what its template says of tokens: ``out`` are left out, ``kept`` are not.
 
-    Containers with equal occurrences over all pages of a host are a class of its template if they
-    are on at least ``most_pages`` of the pages.  Among the classes' containers, the outermost
-    ``article`` or ``main`` is the slot, else the innermost of those with the most text.
+    Tokens with equal occurrences over a host's pages are a class.  A class is of the template if it is
+    on ``least_pages`` pages, and on ``most_pages`` of them all or has ``least_class`` tokens.  Pages with
+    the same text count once, so an article that a host has at several addresses is not its template, nor
+    is a text that makes up most of the pages it is on.  A marked part is left out unless it holds most
+    of the text of the pages it is on.
     """
-    tokens = parsed.select("host", "id", F.explode("containers").alias("c")).select("host", "id", "c.*")
-    vectors = tokens.groupBy("host", "path").agg(
-        F.count("*").alias("pages"),
-        # Equal for containers that occur equally often on the same pages, in any order of rows.
-        F.bit_xor(F.xxhash64("id", "n")).alias("vector"),
-        F.max("n").alias("n"),
-        F.sum("chars").alias("chars"),
+    once_each = (
+        parsed.select("host", "page", "total", F.explode("tokens").alias("t"))
+        .groupBy("host", "t.token", "page")
+        .agg(*(F.max(c).alias(c.rpartition(".")[2]) for c in ("t.mark", "t.n", "t.chars", "total")))
+    )
+    vectors = (
+        once_each.groupBy("host", "token")
+        .agg(
+            F.count("*").alias("pages"),
+            # Equal for tokens that occur equally often on the same pages, in any order of rows.
+            F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
+            F.max("mark").alias("mark"),
+            (F.sum("chars") / F.greatest(F.sum("total"), F.lit(1))).alias("share"),
+        )
+        .where(F.col("pages") >= least_pages)
     )
-    host, same = Window.partitionBy("host"), Window.partitionBy("host", "vector")
-    depth = F.size(F.split("path", "/"))
-    named = F.col("path").rlike("/(article|main)[^/]*$")
+    of_class = F.count("*").over(Window.partitionBy("host", "vector"))
+    all_pages = F.max("pages").over(Window.partitionBy("host"))
+    template = (F.col("pages") >= most_pages * F.col("all_pages")) | (F.col("of_class") >= least_class)
+    out = F.when(F.col("mark"), F.col("share") < MOST).otherwise(template & (F.col("share") <= 0.5))
     return (
-        vectors.withColumn("of_class", F.count("*").over(same))
-        .withColumn("most", F.max("pages").over(host))
-        .where((F.col("pages") >= most_pages * F.col("most")) & (F.col("chars") > 0))
+        vectors.withColumn("of_class", of_class)
+        .withColumn("all_pages", all_pages)
+        .where(F.col("token") != 0)
+        .withColumn("is_out", out)
         .groupBy("host")
         .agg(
-            F.max_by(
-                "path",
-                F.struct(
-                    named & (F.col("n") == 1),
-                    F.when(named, -depth).otherwise(0),
-                    "chars",
-                    "of_class",
-                    depth,
-                    "path",
-                ),
-            ).alias("slot")
+            F.collect_list(F.when(F.col("is_out"), F.col("token"))).alias("out"),
+            F.collect_list(F.when(F.col("mark") & ~F.col("is_out"), F.col("token"))).alias("kept"),
         )
     )
 
 
+def _article(row: dict) -> str:
+    """The text of a page's slots, one line for each block."""
+    out, kept = set(row["out"] or ()), set(row["kept"] or ())
+    dropped, inside = [], []
+    for up, flags, mark, shared in zip(row["up"], row["flags"], row["marks"], row["shared"]):
+        gone = bool(flags & MARKED)
+        above = up >= 0 and dropped[up][0]
+        dropped.append((gone or above, gone or above or shared in out))
+        inside.append(bool(flags & ARTICLE) or (up >= 0 and inside[up]))
+    pieces = [x for x in zip(row["part"], row["line"], row["text"]) if not dropped[x[0]][1]]
+    # An article that is marked as such is enough if it holds most of what is left.
+    article = [x for x in pieces if inside[x[0]]]
+    if 2 * sum(len(x[2]) for x in article) >= sum(len(x[2]) for x in pieces):
+        pieces = article
+    lines: dict[int, list[str]] = {}
+    for _, line, text in pieces:
+        lines.setdefault(line, []).append(text)
+    return "\n".join(filter(None, (" ".join("".join(x).split()) for x in lines.values())))
+
+
+def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 200):
+            rows = batch.slice(start, 200)
+            texts = [_article(row) for row in rows.drop_columns(["id", "url"]).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), rows.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"]
+            )
+
+
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id``, ``url`` and ``text`` of each page: the blocks of its article, one in a line.
 
-    Character references are decoded and white space within a block is one blank.  A page that
-    lacks its host's slot gives all its wanted text.  Pages with a null or odd URL share the empty
+    Character references are decoded and white space within a block is one blank.  Pages of a host
+    with too few of them for a template give all their wanted text.  Pages with a null or odd URL share the empty
     host.  A null or empty page gives an empty text; repeated rows give repeated results; other
     columns are ignored; an empty table gives no rows.
     """
@@ -176,17 +278,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     parsed, _ = materialize(
         rows.mapInArrow(_parsed, f"id {kind}, url string, host string, {PARSED}"), "parsed-pages"
     )
-    slots, _ = materialize(article_slots(parsed), "slots")
-
-    def inside(block: Column) -> Column:
-        return (block["path"] == F.col("slot")) | block["path"].startswith(F.concat("slot", F.lit("/")))
-
-    found = F.filter("blocks", inside)
-    lacking = F.col("slot").isNull() | ~F.exists("containers", lambda c: c["path"] == F.col("slot"))
-    blocks = F.when(lacking, F.col("blocks")).otherwise(found)
-    return parsed.join(slots, "host", "left").select(
-        "id", "url", F.array_join(F.transform(blocks, lambda b: b["text"]), "\n").alias("text")
-    )
+    found, _ = materialize(templates(parsed), "templates")
+    needed = ["id", "url", "up", "flags", "marks", "shared", "part", "line", "text", "out", "kept"]
+    return parsed.join(found, "host", "left").select(*needed).mapInArrow(_articles, f"id {kind}, url string, text string")
 
 
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

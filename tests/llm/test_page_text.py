@@ -31,3 +31,20 @@ def test_the_article_comes_out_whole(spark, box):
     assert texts[23] == texts[3]
     assert texts[24] == "Text"
     assert extract(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, htmls):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(htmls)]
+    found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.id)]
+
+
+def test_text_that_pages_share_is_left_out_whatever_its_name(spark):
+    page = """<body><div class="q1"><a>Home</a> <a>About us</a></div><ul><li>Start</ul>
+<div id="post-{i}"><h1>Title {i}</h1><p>Story number {i} of this site.</p><div class="x7">Join our club</div></div>
+<div>All rights kept</div></body>"""
+    assert texts_of(spark, [page.format(i=i) for i in range(9)]) == [
+        f"Title {i}\nStory number {i} of this site." for i in range(9)
+    ]
+    # One article at several addresses is not the template of its host.
+    assert texts_of(spark, [page.format(i=1)] * 9)[0].count("Story number 1") == 1
