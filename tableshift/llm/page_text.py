@@ -41,9 +41,10 @@ UNWANTED = set(
 )
 #: Containers of a whole page, whose class may name a part that it has.
 WHOLE = {"html", "body", "main"}
-#: Words in a class or id that mark a part as unwanted.
+#: Words in a class or id that mark a part as unwanted, unless they say what the part has or lacks.
 UNWANTED_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|"
+    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)"
+    r"(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|menu|"
     r"nav|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|widget)(?![a-z])"
 )
 #: Elements without an end tag.
@@ -235,7 +236,8 @@ def _article(row: dict) -> str:
     out, kept = set(row["out"] or ()), set(row["kept"] or ())
     dropped, inside = [], []
     for up, flags, mark, shared in zip(row["up"], row["flags"], row["marks"], row["shared"]):
-        gone = bool(flags & MARKED)
+        # Without word from the host's template, the page's own share of text decides.
+        gone = bool(flags & MARKED) and mark not in kept and (mark in out or not flags & LARGE)
         above = up >= 0 and dropped[up][0]
         dropped.append((gone or above, gone or above or shared in out))
         inside.append(bool(flags & ARTICLE) or (up >= 0 and inside[up]))

@@ -48,3 +48,14 @@ def test_text_that_pages_share_is_left_out_whatever_its_name(spark):
     ]
     # One article at several addresses is not the template of its host.
     assert texts_of(spark, [page.format(i=1)] * 9)[0].count("Story number 1") == 1
+
+
+@pytest.mark.parametrize(
+    "start",
+    ["div class='content has-sidebar'", "article class='post no-comments'", "div id='related-works'", "form action='/'"],
+)
+def test_a_marked_container_of_the_whole_article_is_kept(spark, start):
+    page = "<body><{start}><h1>Title {i}</h1><p>A long story, number {i}.</p><div class='share'>Tell {i}</div></{end}></body>"
+    for count in (1, 5):
+        found = texts_of(spark, [page.format(start=start, end=start.split()[0], i=i) for i in range(count)])
+        assert found == [f"Title {i}\nA long story, number {i}." for i in range(count)]
