@@ -49,6 +49,19 @@ UNWANTED_NAMES = re.compile(
 )
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose end tag may be left out: the start tags that end them, and the elements that shield them.
+_ROWS = {"tr", "tbody", "thead", "tfoot"}
+_LISTED = (LAYOUT - {"div"}) | LISTS
+ENDED_BY = {
+    "p": (BLOCKS - set("head li dt dd tr caption title summary".split()), {"table", "td", "th", "button", "object"}),
+    "li": ({"li"}, _LISTED),
+    "dt": ({"dt", "dd"}, _LISTED),
+    "dd": ({"dt", "dd"}, _LISTED),
+    "td": ({"td", "th"} | _ROWS, {"table"}),
+    "th": ({"td", "th"} | _ROWS, {"table"}),
+    "tr": (_ROWS, {"table"}),
+}
+ENDS = {tag: {old: shields for old, (new, shields) in ENDED_BY.items() if tag in new} for tag in BLOCKS | _ROWS | {"td", "th"}}
 #: A marked part with this share of the text is no menu or notice.
 MOST = 0.8
 #: What is known of a part, as bits.
@@ -89,11 +102,22 @@ class Page(HTMLParser):
         self._end_piece()
         del self.open[at:]
 
+    def _end_implied(self, tag: str) -> None:
+        """Ends the open elements that this start tag ends."""
+        for old, shields in ENDS.get(tag, {}).items():
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.open[at][0] == old:
+                    self._end_element(at)
+                    break
+                if self.open[at][0] in shields:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
         elif tag == "br" or tag in ("td", "th"):
             self.text.append(" ")
+        self._end_implied(tag)
         if tag in VOID:
             return
         _, part, unwanted = self.open[-1]

@@ -59,3 +59,17 @@ def test_a_marked_container_of_the_whole_article_is_kept(spark, start):
     for count in (1, 5):
         found = texts_of(spark, [page.format(start=start, end=start.split()[0], i=i) for i in range(count)])
         assert found == [f"Title {i}\nA long story, number {i}." for i in range(count)]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p class='notice'>Note<p>Article text",
+        "<ul><li class='ad'>Note<li>Article text</ul>",
+        "<dl><dt class='ad'>Note<dd>Article text</dl>",
+        "<table><tr class='ad'><td>Note<tr><td>Article text</table>",
+        "<ul><li class='menu'>Note<ul><li>More</li></ul>Note</li><li>Article text</ul>",
+    ],
+)
+def test_a_marked_element_without_end_tag_ends_where_the_next_begins(spark, html):
+    assert texts_of(spark, [f"<body><div>{html}</div></body>"]) == ["Article text"]
