@@ -2,17 +2,19 @@
 
 Long strings of letters and digits are either words, names and paths, or keys.  The symbols of a
 key are drawn evenly and independently.  A battery of tests tells the two apart: a chi-squared
-statistic of how evenly the alphabet of the string's encoding is used, the number of runs above
-and below the middle of that alphabet, and the correlation of neighbours.
+statistic of how evenly the alphabet of the string's encoding is used, the joins between neighbours,
+the number of runs above and below the middle of that alphabet, and the correlation of neighbours.
 
-The chi-squared statistic is held against ordinary text of the same length, which gives the chance
-that such text looks this even.  Longer strings give it away more surely, so the chance depends on
-the length.  Over all strings of an encoding and a range of lengths, the cut is then set so that no
+The chi-squared statistic and the joins are held against ordinary text of the same length, which gives
+one chance that such text looks this random.  Runs and correlation sort out regular strings, such as an
+alphabet, that no text resembles either.  Longer strings give it away more surely, so the chance
+depends on the length.  Over all strings of an encoding and a range of lengths, the cut is then set so that no
 more than a given share of the strings found should be ordinary text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +38,22 @@ ENCODINGS = [
     ("letters", "^([a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz", 0.065),
     ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.055),
 ]
+#: Letters that often follow a letter in words of European languages.
+FOLLOWERS = (
+    "abcdgilmnprstu belu caehiklot daeio eacdefilmnprstx fior ge haeiort iabcdefglmnorst ke laefilostuy "
+    "maeiop nacdegiost ocdflmnprstu paelort qu raeinorst scehiopstu taehiorstuy uelnprstx vaei wahi"
+).split()
+#: Joins of neighbours: of letters and digits; from one sort to another, but for a capital before small
+#: letters; of letters of one word; and of such letters that often follow each other.
+JOINED = r"(?<=[A-Za-z0-9])[A-Za-z0-9]"
+CHANGED = r"(?<=[a-z])[A-Z0-9]|(?<=[0-9])[A-Za-z]|(?<=[A-Z])[0-9]"
+LETTERS = r"(?<=[A-Za-z])[a-z]|(?<=[A-Z])[A-Z]"
+COMMON = "|".join(
+    f"(?<=[{x[0]}{x[0].upper()}])[{x[1:]}]|(?<={x[0].upper()})[{x[1:].upper()}]" for x in FOLLOWERS
+)
+#: The share of changes among joins and of common joins among those of letters, in ordinary names,
+#: paths and long words, and in random strings.
+CHANGES, COMMONS = (0.09, 0.45), (0.785, 0.22)
 #: Chances are counted in steps of this part of a power of ten.
 STEPS = 5
 SPAN = "array<struct<start:int,kind:int,end:int>>"
@@ -93,6 +111,33 @@ def _text_chance(x: Column) -> Column:
     return _below((squares * x["size"] / x["n"] - x["n"] - mean) / spread)
 
 
+def _evidence(string: Column, encoding: Column) -> Column:
+    """The logarithm of how much likelier the string's joins are among random symbols than in text."""
+
+    def weighed(pattern: str, of: str, rates: tuple[float, float]) -> Column:
+        text, chance = rates
+        found, others = F.regexp_count(string, F.lit(pattern)), F.regexp_count(string, F.lit(of))
+        return found * math.log(chance / text) + (others - found) * math.log((1 - chance) / (1 - text))
+
+    # Letters of one case have no changes, whether they are random or not.
+    changes = F.when(encoding == "letters", 0.0).otherwise(weighed(CHANGED, JOINED, CHANGES))
+    return changes + weighed(COMMON, LETTERS, COMMONS)
+
+
+def _both_chance(even: Column, string: Column, encoding: Column) -> Column:
+    """The chance that ordinary text is as even and has as unlikely joins, by Fisher's rule for two tests."""
+
+    def combined(product: Column) -> Column:
+        return product * (1 - F.log(product))
+
+    # Text reaches a likelihood ratio of x with a chance of 1 / x at most.
+    joins = F.exp(-F.greatest(_evidence(string, encoding), F.lit(0.0)))
+    # Digits have no joins that tell.
+    return once(
+        even, lambda e: F.when(encoding == "digits", e).otherwise(once(F.greatest(e * joins, F.lit(1e-100)), combined))
+    )
+
+
 def _runs_chance(x: Column) -> Column:
     """The chance that random symbols have as odd a number of runs above and below the middle."""
     signs = F.transform(x["values"], lambda v: (v > 0).cast("int"))
@@ -140,9 +185,10 @@ def battery(string: Column) -> Column:
         s = F.when(e["name"] == "base64", s).otherwise(F.lower(s))
         # Symbols by their place in the alphabet, counted from its middle.
         values = F.transform(F.split(s, "(?!^)"), lambda c: F.instr(e["symbols"], c) - (e["size"] + 1) / 2)
-        n = F.length(s).cast("double")
+        # Nothing but padding may leave no symbols.
+        n = F.greatest(F.length(s), F.lit(2)).cast("double")
         inputs = F.struct(
-            e["name"].alias("name"), s.alias("s"), n.alias("n"), values.alias("values"), e["size"].alias("size"), e["equal"].alias("equal")
+            string.alias("string"), e["name"].alias("name"), s.alias("s"), n.alias("n"), values.alias("values"), e["size"].alias("size"), e["equal"].alias("equal")
         )
         return once(inputs, tested)
 
@@ -150,7 +196,7 @@ def battery(string: Column) -> Column:
         return F.struct(
             x["name"].alias("encoding"),
             x["n"].alias("length"),
-            _text_chance(x).alias("text"),
+            F.when(F.length(x["s"]) < 2, 1.0).otherwise(_both_chance(_text_chance(x), x["string"], x["name"])).alias("text"),
             _runs_chance(x).alias("runs"),
             _serial_chance(x).alias("serial"),
         )
