@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.llm.batches import slices, spread
 from tableshift.llm.sketches import STEP, mixed
 
 #: Words of a window.  A run has at least LEAST words and FOLD periods, so all its windows recur.
@@ -39,12 +40,6 @@ class Runs(NamedTuple):
     period: np.ndarray
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its size, one after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
 def recurring(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and sizes of the stretches whose windows may all occur again in their text."""
     n = len(words) - WINDOW + 1
@@ -219,23 +214,13 @@ class Numbers(dict):
         return n
 
 
-def _slices(sizes: list[int]) -> Iterator[slice]:
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > SLICE_BYTES:
-            yield slice(start, i)
-            start, total = i, 0
-        total += size
-    yield slice(start, len(sizes))
-
-
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
 def _looked_at(batches: Iterator[pa.RecordBatch], collapse: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for part in _slices([len(t) for t in texts]):
+        for part in slices(map(len, texts), SLICE_BYTES):
             split = [t.split() for t in texts[part]]
             borders = np.cumsum([0] + [len(x) for x in split])
             numbers = Numbers()
