@@ -7,22 +7,21 @@ once by the library.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tableshift.llm.batches import borders, spread
+
 #: Pieces that are remembered in a Python process, then forgotten together, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 600_000, 60
 #: New pieces that the library encodes at once.
 AT_ONCE = 20_000
-#: A blank, and no first byte of other white space behind it.
-BEFORE_WORD = re.compile(rb"(?= [^\s\xc2\xe1\xe2\xe3])")
 
 
-class _Places(dict):
+class Places(dict):
     """The place of each piece among those encoded, given when first asked for."""
 
     def __init__(self):
@@ -37,52 +36,65 @@ class _Places(dict):
             self[piece] = place
         return place
 
+    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all texts' pieces one after the other, and how many each text has."""
+        count = np.fromiter(map(len, texts), np.int64, len(texts))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, int(count.sum())), count
 
-class Encoder:
-    """Encodes texts with one vocabulary file, without adding special tokens.
-
-    ``plain_marks`` takes the strings of special tokens in a text for ordinary text.
-    """
 
-    def __init__(self, path: str, plain_marks: bool = False):
-        self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = plain_marks
-        shown = self.library.pre_tokenizer.pre_tokenize_str("a b")
-        if len(shown) != 2:
-            raise ValueError(f"{path} does not part texts at blanks")
-        # ASCII white space either belongs to no token, or a blank before a word begins one.
-        self.cut = bytes.split if shown[1][0] == "b" else BEFORE_WORD.split
-        self.size = self.library.get_vocab_size()
-        self._forget()
+class Lists:
+    """Lists of ids laid out one after the other."""
 
-    def _forget(self) -> None:
-        self.places = _Places()
+    def __init__(self):
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def _learn(self) -> None:
-        """Encodes the new pieces."""
-        new, found = [p.decode(errors="replace") for p in self.places.new], []
-        for at in range(0, len(new), AT_ONCE):
-            found += [e.ids for e in self.library.encode_batch_fast(new[at : at + AT_ONCE], add_special_tokens=False)]
-        self.places.new.clear()
+    def add(self, found: list) -> None:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
         self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
+    def joined(self, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the lists at these places, and how many those of each text have."""
+        start = self.starts[place]
+        sizes = self.starts[place + 1] - start
+        return self.ids[spread(start, sizes)], np.diff(borders(sizes)[borders(count)])
+
+
+def library(path: str, plain_marks: bool) -> Tokenizer:
+    """The tokenizers library's own encoder for a file."""
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = plain_marks
+    return found
+
+
+def encode_new(coder: Tokenizer, new: list[str]) -> list[list[int]]:
+    """The ids of each piece, as the library gives them."""
+    parts = (new[at : at + AT_ONCE] for at in range(0, len(new), AT_ONCE))
+    return [e.ids for part in parts for e in coder.encode_batch_fast(part, add_special_tokens=False)]
+
+
+class Encoder:
+    """Encodes texts with one vocabulary file, without adding special tokens.
+
+    The vocabulary must drop white space, so that no token reaches across it.
+    """
+
+    def __init__(self, path: str):
+        self.library = library(path, plain_marks=False)
+        if [t for t, _ in self.library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
+            raise ValueError(f"{path} does not drop white space")
+        self.size = self.library.get_vocab_size()
+        self.places, self.lists = Places(), Lists()
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
         if self.places.next > REMEMBERED:
-            self._forget()
-        pieces = [self.cut(t) for t in texts]
-        count = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(pieces)), np.int64, int(count.sum()))
-        self._learn()
-        sizes = self.starts[place + 1] - self.starts[place]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[place] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        borders = np.concatenate([[0], ends])[np.cumsum(np.concatenate([[0], count]))]
-        return ids, np.diff(borders)
+            self.places, self.lists = Places(), Lists()
+        place, count = self.places.of([t.split() for t in texts])
+        self.lists.add(encode_new(self.library, [p.decode(errors="replace") for p in self.places.new]))
+        self.places.new.clear()
+        return self.lists.joined(place, count)
 
 
 #: One per vocabulary file and Python process.
