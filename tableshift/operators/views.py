@@ -45,21 +45,52 @@ class ViewDef:
         return f"{self.schema_name}.{self.object_name}"
 
 
+def _items(seq) -> list:
+    """The elements of a Scala sequence."""
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def tables_read(spark: SparkSession, text: str) -> list[tuple[int, int, tuple[str, ...], bool]]:
+    """Where a query names the tables and views that it reads.
+
+    Gives the name's first and last character, its parts, and whether an alias may be put behind it.
+    Spark's own parser finds the names, also within subqueries and common table expressions, so the same
+    words in texts, comments or column names are left alone.
+    """
+    todo, found = [(spark._jsparkSession.sessionState().sqlParser().parsePlan(text), "")], set()
+    while todo:
+        node, above = todo.pop()
+        kind = node.nodeName()
+        if kind == "UnresolvedRelation":
+            origin = node.origin()
+            bare = above not in ("", "SubqueryAlias", "Sample")
+            found.add((origin.startIndex().get(), origin.stopIndex().get(), tuple(_items(node.multipartIdentifier())), bare))
+        todo += [(child, kind) for child in _items(node.children())]
+        todo += [(plan, "") for plans in (node.subqueries(), node.innerChildren()) for plan in _items(plans)]
+    return sorted(found)
+
+
 def query_over(spark: SparkSession, text: str, frames: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    """The result of a query whose ``schema.name`` tables are the given frames."""
+    """The result of a query whose ``schema.name`` tables are the given frames.
+
+    Columns can be called by the table's last name or its alias.
+    """
     used: dict[str, DataFrame] = {}
+    keys: dict[str, str] = {}
+    bound, done = [], 0
 
-    def bind(match: re.Match) -> str:
-        name = match[0]
-        if name not in frames:
-            return name
-        key = name.replace(".", "__")
-        if key not in used:
-            used[key] = frames[name]()
-        return "{" + key + "}"
+    def plain(part: str) -> str:
+        return part.replace("{", "{{").replace("}", "}}")
 
-    bound = re.sub(r"(?<![\w.])[A-Za-z_]\w*\.[A-Za-z_]\w*(?![\w.])", bind, text.replace("{", "{{").replace("}", "}}"))
-    return spark.sql(bound, **used) if used else spark.sql(text)
+    for first, last, parts, bare in tables_read(spark, text):
+        name = ".".join(parts)
+        if name in frames:
+            if name not in keys:
+                keys[name] = f"frame_{len(keys)}"
+                used[keys[name]] = frames[name]()
+            bound += [plain(text[done:first]), "{", keys[name], "}", f" AS `{parts[-1]}`" if bare else ""]
+            done = last + 1
+    return spark.sql("".join([*bound, plain(text[done:])]), **used) if used else spark.sql(text)
 
 
 def table_frames(spark: SparkSession, env: Environment) -> dict[str, Callable[[], DataFrame]]:
@@ -76,8 +107,8 @@ def rebuild_views(
 ) -> tuple[list[tuple], dict[str, Callable[[], DataFrame]]]:
     """Build ``views`` over ``env``, each after the views that it reads.
 
-    Views that do not wait for one another are built side by side.  Gives one report row per view, and the frames of all tables and built views by name.  A view
-    is ``FAILED`` if its query does not run, and ``BLOCKED`` if it reads a view that was not
+    Views that do not wait for one another are built side by side.  Gives one report row per view, and
+    the frames of all tables and built views by name.  A view is ``FAILED`` if its query does not run, and ``BLOCKED`` if it reads a view that was not
     built or lies on a cycle or behind one.
     """
     frames = table_frames(spark, env)
@@ -106,7 +137,8 @@ def rebuild_views(
             tables.write_table(rows, env.path(v.schema_name, v.object_name))
             frames[v.name] = lambda: env.read(spark, v.schema_name, v.object_name)
         else:
-            frames[v.name] = lambda: query_over(spark, query, frames)
+            # Analysed once, however many views read it.
+            frames[v.name] = lambda: rows
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         while ready := [v for v in waiting.values() if not any(r in waiting for r in v.reads)]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 
 from tableshift.operators import move
-from tableshift.operators.views import ViewDef, rebuild_views
+from tableshift.operators import views as views_module
+from tableshift.operators.views import ViewDef, query_over, rebuild_views
 from tableshift.plans import catalog, schedules
 from tableshift.sources import tables
 from tableshift.sources.environment import Environment
@@ -47,6 +48,37 @@ def test_rebuild_in_order_over_moved_tables(spark, sf001):
     assert not spark.catalog.databaseExists("sales")
 
 
+def test_only_names_of_tables_are_bound(spark):
+    frames = {"sales.orders": lambda: spark.range(3).toDF("n"), "geo.region": lambda: spark.range(5).toDF("n")}
+    text = """
+        WITH big AS (SELECT orders.n, 'sales.orders' AS origin FROM `sales`.orders /* geo.region */ WHERE orders.n > 0)
+        SELECT n, origin, '{geo.region}' AS braces, "it''s geo.region" AS quoted,
+               (SELECT max(r.n) FROM geo.region r) AS top -- sales.orders
+        FROM big WHERE n IN (SELECT o.n FROM sales.orders o) AND EXISTS (SELECT 1 FROM geo.region)"""
+    rows = query_over(spark, text, frames).orderBy("n").collect()
+    assert [tuple(r)[:3] for r in rows] == [(1, "sales.orders", "{geo.region}"), (2, "sales.orders", "{geo.region}")]
+    assert all("geo.region" in r.quoted and r.top == 4 for r in rows)
+    assert query_over(spark, "SELECT 'sales.orders' AS t", frames).first().t == "sales.orders"
+
+
+def test_layers_of_views_are_analysed_once_each(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.write_table(spark.range(1), f"{root}/base/v0")
+    views = [
+        ViewDef(i, "base", f"v{i}", "view", f"SELECT a.id FROM base.v{i - 1} a JOIN base.v{i - 1} b USING (id)", (f"base.v{i - 1}",))
+        for i in range(1, 8)
+    ]
+    calls = []
+    kept = views_module.query_over
+    try:
+        views_module.query_over = lambda *args: calls.append(1) or kept(*args)
+        report, frames = rebuild_views(spark, Environment.at(root), views)
+    finally:
+        views_module.query_over = kept
+    assert {r[5] for r in report} == {"OK"} and len(calls) == len(views)
+    assert frames["base.v7"]().count() == 1
+
+
 def inline_open(spark, folder):
     return spark.read.parquet(f"{folder}/orders.parquet").where("o_orderstatus = 'O'").count()
 
