@@ -151,6 +151,28 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels.select("id", F.col("label").alias("group_id"))
 
 
+def depending_on(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``id`` of the seeds and of all that reads one of them, directly or through others.
+
+    The seeds become one node, smaller than all others, whose label then spreads to what depends on it, so
+    long chains take few rounds.
+    """
+    lowest = edges.agg(F.min(F.least("dep", "ref")).alias("n")).unionAll(seeds.agg(F.min("id"))).agg(F.min("n")).first()[0]
+    if lowest is None:
+        return seeds.select("id").distinct()
+    root = F.lit(int(lowest) - 1).cast("bigint")
+    marks = seeds.select("id").distinct().withColumn("is_seed", F.lit(True))
+    links = (
+        edges.join(marks.withColumnRenamed("id", "ref"), "ref", "left")
+        .select(F.when(F.col("is_seed"), root).otherwise(F.col("ref")).alias("src"), F.col("dep").alias("dst"))
+        .distinct()
+    )
+    links, _ = _cut(links)
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    reached = _min_labels(nodes.select("id", F.col("id").alias("label")), links).where(F.col("label") == root)
+    return seeds.select("id").unionByName(reached.where(F.col("id") != root).select("id")).distinct()
+
+
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for nodes in a strongly connected group of two or more.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.functions.sizes import estimate_rows, size_pretty
+from tableshift.operators.changes import unlike_parts
 from tableshift.sources import tables
 from tableshift.sources.environment import Environment
 
@@ -78,17 +79,19 @@ def compare(
 
     The differing rows of each table (see ``differing_rows``) are written to ``differences``
     under its schema and name, and counted from there.  A table is ``identical`` if both sides
-    have it and no row differs.
+    have it and no row differs.  Fingerprints come first, so that equal rows are hardly moved.
     """
     held = [set(env.all_tables(spark)) for env in (source, target)]
     names = sorted(held[0] | held[1])
 
     def one(name: tuple[str, str]) -> tuple:
         sides = [env.read(spark, *name) if name in of else None for env, of in zip((source, target), held, strict=True)]
+        if None not in sides:
+            sides = unlike_parts(*sides) or [df.limit(0) for df in sides]
         tables.write_table(differing_rows(*sides), differences.path(*name))
         surplus = differences.read(spark, *name).groupBy("side").agg(F.sum("surplus").alias("n")).collect()
         found = {r.side: r.n for r in surplus}
-        return *name, found.get("source", 0), found.get("target", 0), None not in sides and not found
+        return *name, found.get("source", 0), found.get("target", 0), name in held[0] & held[1] and not found
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return spark.createDataFrame(list(pool.map(one, names)), COMPARISON_SCHEMA)

@@ -186,6 +186,42 @@ def downstream_impact(spark: SparkSession, data_dir: str, seed: int | None = Non
     )
 
 
+def drop_developer_schemas(spark: SparkSession, data_dir: str, remaining: str | None = None) -> DataFrame:
+    """The objects lost if all developer schemas are dropped with everything that depends on them.
+
+    ``cause`` is ``schema`` for objects of a developer schema and ``cascade`` for those elsewhere that read
+    a dropped object.  The catalog of the objects that remain is written to ``remaining``.
+    """
+    objects = _load(spark, data_dir, "catalog_objects")
+    developers = _load(spark, data_dir, "schema_registry").where("is_developer = 1").select("schema_name").distinct()
+    depends = _load(spark, data_dir, "object_depends").select(F.col("object_id").alias("dep"), F.col("ref_object_id").alias("ref"))
+    edges = graph.edges_between(depends.where("dep <> ref").distinct(), objects.select(F.col("object_id").alias("id")))
+    seeds = objects.join(developers, "schema_name", "left_semi").select(F.col("object_id").alias("id"))
+    dropped, _ = materialize(graph.depending_on(edges, seeds).withColumnRenamed("id", "object_id"), "dropped-objects")
+    kept = objects.join(dropped, "object_id", "left_anti").select(*objects.columns)
+    tables.write_table(kept, remaining or f"{new_work_dir(spark, 'drop-schemas')}/catalog_objects")
+    own = developers.withColumn("own", F.lit(True))
+    return objects.join(dropped, "object_id", "left_semi").join(own, "schema_name", "left").select(
+        "object_id", "schema_name", "object_name", "kind", F.when(F.col("own"), "schema").otherwise("cascade").alias("cause")
+    )
+
+
+DROP_DEVELOPER_SCHEMAS_SQL = """
+with recursive developers as (select distinct schema_name from schema_registry where is_developer = 1),
+edges as (select distinct object_id as dep, ref_object_id as ref from object_depends
+          where object_id in (select object_id from catalog_objects)
+            and ref_object_id in (select object_id from catalog_objects)),
+dropped as (
+  select object_id from catalog_objects where schema_name in (select schema_name from developers)
+  union
+  select e.dep from edges e join dropped d on e.ref = d.object_id
+)
+select object_id, schema_name, object_name, kind,
+       case when schema_name in (select schema_name from developers) then 'schema' else 'cascade' end as cause
+from catalog_objects where object_id in (select object_id from dropped)
+"""
+
+
 def dangling_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependency pairs with an end missing from the catalog export."""
     ids = _load(spark, data_dir, "catalog_objects").select(F.col("object_id"))

@@ -136,6 +136,20 @@ group by a.schema_name
 """
 
 
+def resume_migration(
+    spark: SparkSession, source: Environment, target: Environment, registry: DataFrame, run_id: str
+) -> DataFrame:
+    """Finish the migration ``run_id`` of the active schemas, which stopped half-way.
+
+    Tables that the run had finished are ``kept``, whatever has happened to the source since; all others are
+    ``copied`` whole.  ``rows_target`` is counted in the new environment.
+    """
+    report = move.migrate(spark, source, target, _move_order(plan_from_registry(registry)), run_id)
+    names = ["schema_name", "table_name"]
+    counts = verify.row_counts(spark, target).withColumnRenamed("row_count", "rows_target")
+    return report.select(*names, "action").join(counts, names, "left")
+
+
 def schema_sizes_after_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the active schemas and set each one's stored bytes beside those in the old environment.
 
@@ -186,7 +200,7 @@ def refresh_environment(
     snapshot_id = move.snapshot_id_for("master", at)
     log = tables.read_table(spark, f"{root}/snapshots/_snapshot_log").first()
     new = Environment.at(f"{root}/new")
-    frozen = Environment.at(f"{root}/snapshots/{snapshot_id}")
+    frozen = move.frozen(spark, f"{root}/snapshots", snapshot_id)
     restored = move.restore(spark, frozen, recorded, snapshot_id, log["status"], new)
     restored = restored.select(
         "schema_name", "table_name", F.lit("snapshot").alias("origin"), F.col("rows_recorded").alias("rows_source"), "status"
