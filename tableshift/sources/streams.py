@@ -1,19 +1,24 @@
-"""Streaming file sources and an idempotent table sink for stream results."""
+"""Streaming file sources, and stream results kept as plain files of updates."""
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableshift.operators.verify import latest_per_key
 from tableshift.sources import tables
 
-#: The column that numbers the updates of a result table.
-_TURN = "_turn"
+#: When a row of a result was written.
+_WRITTEN = "_written_at"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -37,43 +42,40 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
-    """A micro-batch's name, which holds the id that its stream keeps in its checkpoint.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so it may outgrow an executor's memory."""
+    before = spark.conf.get(_STORE, None)
+    spark.conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
 
-    A stream with a new checkpoint counts its batches from 0 again; the id tells them apart
-    from those that an earlier stream has put into the same table.
+
+def keep_updates(updates: DataFrame, result: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that keeps each micro-batch's changed rows as Parquet files below ``result``.
+
+    Every batch has a folder of its own, named after the stream and the batch, and its rows carry the time
+    of writing.  A batch that is replayed after a failure adds the same rows again, which changes nothing
+    for ``current_rows``.  With ``once`` everything available is processed before this returns.
     """
-    stream = json.loads(tables._read_file(spark, f"{checkpoint}/metadata"))["id"]
-    return f"{stream}-{epoch}"
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        stream = json.loads(tables._read_file(spark, f"{checkpoint}/metadata"))["id"]
+        now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+        batch.withColumn(_WRITTEN, now).write.mode("append").parquet(f"{result}/{stream}/{epoch}")
 
-def merge_into_table(
-    updates: DataFrame, table: str, keys: list[str], batch_id: str, most_parts: int = 20
-) -> None:
-    """Make ``updates`` the current rows of their ``keys``; other rows stay as they are.
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    with state_on_disk(updates.sparkSession):
+        query = (writer.trigger(availableNow=True) if once else writer).start()
+    if once:
+        query.awaitTermination()
+    return query
 
-    Only the updates are appended, numbered by the table's version, so a micro-batch costs what it
-    changed.  Once the table consists of ``most_parts`` appends, older rows are dropped in the same
-    commit.  The commit is tagged ``batch_id``, so a micro-batch replayed after a failure is
-    applied once.
-    """
-    spark = updates.sparkSession
-    commit = tables.latest_commit(spark, table)
-    if commit is not None and batch_id in commit.batches:
-        # The batch has to run all the same, for the stream to bring its state up to date.
-        updates.write.format("noop").mode("overwrite").save()
-        return
-    rows = updates.withColumn(_TURN, F.lit(0 if commit is None else commit.version).cast("bigint"))
-    mode = "append"
-    if commit is not None and len(commit.parts) >= most_parts:
-        rows, mode = _newest(tables.read_table(spark, table).unionByName(rows), keys), "replace"
-    tables.write_table(rows, table, mode, batch_id=batch_id)
-
-
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return latest_per_key(rows, keys, [F.col(_TURN)])
-
-
-def current_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The newest row of each key in a table kept by ``merge_into_table``."""
-    return _newest(tables.read_table(spark, table), keys).drop(_TURN)
+
+def current_rows(spark: SparkSession, result: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a folder filled by ``keep_updates``."""
+    updates = spark.read.option("recursiveFileLookup", "true").parquet(result)
+    return latest_per_key(updates, keys, [F.col(_WRITTEN)]).drop(_WRITTEN)

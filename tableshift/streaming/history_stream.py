@@ -15,7 +15,7 @@ from tableshift.session import new_work_dir
 from tableshift.sources import exports, streams
 
 INBOX_SCHEMA = "insert_ts timestamp_ntz, job_id bigint, details string"
-#: The result table holds updates; its newest row for each of these is the current one.
+#: The result holds updates; its newest row for each of these is the current one.
 RESULT_KEYS = ["job_id", "day"]
 
 
@@ -36,29 +36,14 @@ def outcome_counts(records: DataFrame) -> DataFrame:
 def follow(
     spark: SparkSession,
     source: str,
-    result_table: str,
+    result: str,
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
 ):
     schema = spark.createDataFrame([], INBOX_SCHEMA).schema
     records = streams.parquet_stream(spark, source, schema, max_files)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        name = streams.batch_name(spark, checkpoint, epoch)
-        streams.merge_into_table(batch, result_table, RESULT_KEYS, name)
-
-    writer = (
-        outcome_counts(records)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return streams.keep_updates(outcome_counts(records), result, checkpoint, once)
 
 
 def stream_history_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

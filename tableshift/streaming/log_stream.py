@@ -4,7 +4,7 @@ The outcome of a run is the smallest of one sortable key per line: deciding line
 before the others, then by line number.  ``min`` over that key is a streaming aggregate
 with one row of state per run, and it gives the same answer however the lines are split
 into files and micro-batches, and whatever their order or repeats.  Each micro-batch's
-changed runs are merged into a versioned result table, tagged with the batch id, and the
+changed runs are added to the result, whose newest row per run is the current one, and the
 query's checkpoint lets a stopped stream resume without loss or double counting.
 """
 
@@ -18,7 +18,7 @@ from tableshift.session import new_work_dir
 from tableshift.sources import exports, streams
 
 LINE_SCHEMA = "run_id string, script string, line_no bigint, line string, logged_at timestamp_ntz"
-#: The result table holds updates; its newest row for each of these is the current one.
+#: The result holds updates; its newest row for each of these is the current one.
 RESULT_KEYS = ["run_id"]
 
 
@@ -44,34 +44,19 @@ def outcome_aggregate(lines: DataFrame) -> DataFrame:
 def follow(
     spark: SparkSession,
     source: str,
-    result_table: str,
+    result: str,
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
 ):
-    """Start the stream from ``source`` into ``result_table``; wait for it when ``once``.
+    """Start the stream from ``source`` into ``result``; wait for it when ``once``.
 
     ``once`` processes everything available and stops (``availableNow``); otherwise the
     query keeps running and is returned.
     """
     schema = spark.createDataFrame([], LINE_SCHEMA).schema
     lines = streams.parquet_stream(spark, source, schema, max_files)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        name = streams.batch_name(spark, checkpoint, epoch)
-        streams.merge_into_table(batch, result_table, RESULT_KEYS, name)
-
-    writer = (
-        outcome_aggregate(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    return streams.keep_updates(outcome_aggregate(lines), result, checkpoint, once)
 
 
 def follow_run_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,13 +119,17 @@ def test_a_stream_resumes_at_once_and_a_new_checkpoint_loses_nothing(spark):
     assert json.loads(tables._read_file(spark, f"{root}/two/metadata"))["id"]
 
 
-def test_stream_updates_replace_rows_also_when_old_ones_are_dropped(spark):
-    table = f"{new_work_dir(spark, 'test')}/t"
-    for turn in range(7):
-        rows = [(None, turn), (turn % 2, turn)]
-        streams.merge_into_table(spark.createDataFrame(rows, "k int, v int"), table, ["k"], f"b{turn}", most_parts=3)
-        assert len(tables.latest_commit(spark, table).parts) <= 3
-    # A batch that is replayed changes nothing.
-    streams.merge_into_table(spark.createDataFrame([(0, 99)], "k int, v int"), table, ["k"], "b3")
-    found = streams.current_rows(spark, table, ["k"]).collect()
-    assert {(r.k, r.v) for r in found} == {(None, 6), (0, 6), (1, 5)}
+def test_results_are_plain_files_with_the_newest_row_of_each_key(spark):
+    root = new_work_dir(spark, "test")
+    for turn in range(4):
+        spark.createDataFrame([(None, turn), (turn % 2, turn)], "k int, v int").write.mode("append").parquet(f"{root}/in")
+        stream = streams.parquet_stream(spark, f"{root}/in", spark.range(0).selectExpr("int(id) k", "int(id) v").schema)
+        newest = stream.groupBy("k").agg(F.max("v").alias("v"))
+        streams.keep_updates(newest, f"{root}/out", f"{root}/checkpoint", once=True)
+    found = streams.current_rows(spark, f"{root}/out", ["k"]).collect()
+    assert {(r.k, r.v) for r in found} == {(None, 3), (0, 2), (1, 3)}
+    (stream,) = tables.list_dirs(spark, f"{root}/out")
+    assert tables.list_dirs(spark, f"{root}/out/{stream}") == ["0", "1", "2", "3"]
+    # The state is kept by RocksDB, and other streams of the session are left as they are.
+    assert tables._read_file(spark, f"{root}/checkpoint/offsets/0").count("RocksDBStateStoreProvider") == 1
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
