@@ -3,8 +3,9 @@
 Pages of one host are made from one template.  What belongs to it occurs equally often on the same
 pages, so tokens that share a vector of occurrences over the host's pages form a class.  The tokens
 are whole parts of a page: a layout container with its own text, without the containers in it.  Parts
-are elements of a tree, so they nest whatever class they are in.  Classes that hold for enough pages
-are the template, and the parts whose text differs between pages are its slots, which are read.
+are elements of a tree, so they nest whatever class they are in.  Classes on at least half of the pages
+are the template, and the parts whose text differs between pages are its slots, which are read.  Text
+on fewer pages is an article, also if archive pages show it again.
 
 Names and tags that commonly mark menus, notices and the like are a help where the text of such a part
 differs between pages.  They do not count for a part that holds most of the text.
@@ -15,13 +16,13 @@ Vectors are compared by a digest that Spark aggregates, so a host may have any n
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.llm.url_filter import host_of
@@ -31,14 +32,17 @@ from tableshift.session import materialize
 LAYOUT = set("html body main article section div nav aside header footer form".split())
 #: Containers that are parts if they have a name or stand in the body itself, else text of the part around them.
 LISTS = set("ul ol dl table".split())
+CONTAINERS = LAYOUT | LISTS
 #: Elements that end a line of text.
-BLOCKS = LAYOUT | LISTS | set(
+BLOCKS = CONTAINERS | set(
     "head p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre figure figcaption address hr title fieldset details summary".split()
 )
 #: Elements that hold no part of an article, wherever they stand.
 UNWANTED = set(
     "head title nav aside footer script style noscript template iframe object svg button select textarea".split()
 )
+#: Elements that may stand in a head; any other one begins the body.
+IN_HEAD = set("head title base link meta script style noscript template".split())
 #: Containers of a whole page, whose class may name a part that it has.
 WHOLE = {"html", "body", "main"}
 #: Words in a class or id that mark a part as unwanted, unless they say what the part has or lacks.
@@ -79,7 +83,11 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         #: Open elements: tag, part, and whether they are unwanted.
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.up, self.paths, self.names, self.flags = [-1], [""], [""], [0]
+        #: Where open elements stand, by their tag; "*" stands for all containers.
+        self.at: defaultdict[str, list[int]] = defaultdict(list)
+        #: For each part the one around it, its tag, a digest of the tags down to it, and whether it is in an article.
+        self.up, self.tags, self.paths, self.articles = [-1], [""], [0], [False]
+        self.names, self.flags = [""], [0]
         self.pieces: list[tuple[int, int, str]] = []
         self.line = 0
         self.text: list[str] = []
@@ -98,19 +106,29 @@ class Page(HTMLParser):
         self._end_piece()
         self.line += 1
 
+    def _open(self, tag: str, part: int, unwanted: bool) -> None:
+        for kind in (tag, "*") if tag in CONTAINERS else (tag,):
+            self.at[kind].append(len(self.open))
+        self.open.append((tag, part, unwanted))
+
     def _end_element(self, at: int) -> None:
         self._end_piece()
+        for tag, _, _ in self.open[at:]:
+            for kind in (tag, "*") if tag in CONTAINERS else (tag,):
+                self.at[kind].pop()
         del self.open[at:]
 
+    def _last(self, tag: str) -> int:
+        """Where the innermost open element of a kind stands, or 0."""
+        return self.at[tag][-1] if self.at[tag] else 0
+
     def _end_implied(self, tag: str) -> None:
         """Ends the open elements that this start tag ends."""
+        if tag not in IN_HEAD and (head := self._last("head")):
+            self._end_element(head)
         for old, shields in ENDS.get(tag, {}).items():
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] == old:
-                    self._end_element(at)
-                    break
-                if self.open[at][0] in shields:
-                    break
+            if (at := self._last(old)) and all(self._last(s) < at for s in shields):
+                self._end_element(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -126,29 +144,29 @@ class Page(HTMLParser):
             names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
             marked = tag == "form" or bool(names and tag not in WHOLE and UNWANTED_NAMES.search(names))
             # The heading of an article belongs to it, that of a page does not.
-            marked |= tag == "header" and not re.search("/(article|main)", self.paths[part])
-            in_body = self.paths[part].endswith("/body")
+            marked |= tag == "header" and not self.articles[part]
+            in_body = self.tags[part] == "body"
             if marked or tag in LAYOUT or (tag in LISTS and (names or in_body)):
                 self._end_piece()
                 self.up.append(part)
-                self.paths.append(f"{self.paths[part]}/{tag}")
+                self.tags.append(tag)
+                self.paths.append(_digest(str(self.paths[part]), tag))
+                self.articles.append(self.articles[part] or tag in ("article", "main"))
                 self.names.append(re.sub(r"\d+", "0", names))
                 self.flags.append(MARKED * marked | ARTICLE * (tag in ("article", "main")))
                 part = len(self.up) - 1
-        self.open.append((tag, part, unwanted))
+        self._open(tag, part, unwanted)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._end_element(at)
-                break
-            # Only the end of a block ends the containers in it.
-            if tag not in BLOCKS and self.open[at][0] in LAYOUT | LISTS:
-                break
+        # Only the end of a block ends the containers in it.
+        if (at := self._last(tag)) and (tag in BLOCKS or self._last("*") <= at):
+            self._end_element(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end_element(len(self.open) - 1)
         if not self.open[-1][2]:
             self.text.append(data)
 
@@ -164,14 +182,15 @@ class Page(HTMLParser):
         marks, shared, tokens, chars = [], [], Counter(), Counter()
         for part, (path, text) in enumerate(zip(self.paths, texts)):
             marked = self.flags[part] & MARKED
-            marks.append(_digest("mark", path, self.names[part]) if marked else None)
-            shared.append(_digest("text", path, text) if text else None)
+            marks.append(_digest("mark", str(path), self.names[part]) if marked else None)
+            shared.append(_digest("text", str(path), text) if text else None)
             if marked and held[part] >= MOST * held[0]:
                 self.flags[part] |= LARGE
             for token, size in ((marks[-1], held[part]), (shared[-1], len(text))):
                 if token is not None:
                     tokens[token] += 1
                     chars[token] += size
+        marked = set(marks)
         return {
             "up": self.up,
             "flags": self.flags,
@@ -182,7 +201,7 @@ class Page(HTMLParser):
             "text": [t for _, _, t in self.pieces],
             # The page itself is a token too, which every page has.
             "tokens": [{"token": 0, "mark": False, "n": 1, "chars": held[0]}]
-            + [{"token": t, "mark": t in marks, "n": n, "chars": chars[t]} for t, n in tokens.items()],
+            + [{"token": t, "mark": t in marked, "n": n, "chars": chars[t]} for t, n in tokens.items()],
             "page": _digest(*(t for t, f in zip(texts, self.flags) if not f & MARKED)),
             "total": held[0],
         }
@@ -213,14 +232,17 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*kept, *made], ["id", "url", "host", *_KINDS])
 
 
-def templates(parsed: DataFrame, most_pages: float = 0.5, least_pages: int = 3, least_class: int = 3) -> DataFrame:
+def templates(parsed: DataFrame, most_pages: float = 0.5, least_pages: int = 3, nearly_all: float = 0.9) -> DataFrame:
     """``host``, and what its template says of tokens: ``out`` are left out, ``kept`` are not.
 
-    Tokens with equal occurrences over a host's pages are a class.  A class is of the template if it is
-    on ``least_pages`` pages, and on ``most_pages`` of them all or has ``least_class`` tokens.  Pages with
-    the same text count once, so an article that a host has at several addresses is not its template, nor
-    is a text that makes up most of the pages it is on.  A marked part is left out unless it holds most
-    of the text of the pages it is on.
+    Tokens with equal occurrences over a host's pages are a class.  A class is of the template if it is on
+    ``most_pages`` of the pages, and on ``least_pages`` at least.  Pages with the same text count once, so an
+    article that a host has at several addresses is not its template.  Neither is a class that makes up
+    most of the text of its pages, unless these are ``nearly_all``.  A marked part is left out unless it
+    holds most of the text of the pages it is on.
+
+    A page has so many tokens on average, and no more than twice as many can be on half of the pages.  So
+    the lists stay short however many pages a host has.
     """
     once_each = (
         parsed.select("host", "page", "total", F.explode("tokens").alias("t"))
@@ -234,19 +256,29 @@ def templates(parsed: DataFrame, most_pages: float = 0.5, least_pages: int = 3,
             # Equal for tokens that occur equally often on the same pages, in any order of rows.
             F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
             F.max("mark").alias("mark"),
-            (F.sum("chars") / F.greatest(F.sum("total"), F.lit(1))).alias("share"),
+            F.sum("chars").alias("chars"),
+            F.greatest(F.sum("total"), F.lit(1)).alias("total"),
         )
         .where(F.col("pages") >= least_pages)
     )
-    of_class = F.count("*").over(Window.partitionBy("host", "vector"))
-    all_pages = F.max("pages").over(Window.partitionBy("host"))
-    template = (F.col("pages") >= most_pages * F.col("all_pages")) | (F.col("of_class") >= least_class)
-    out = F.when(F.col("mark"), F.col("share") < MOST).otherwise(template & (F.col("share") <= 0.5))
+    vectors, _ = materialize(vectors, "occurrences")
+    # The page itself is a token too, which tells how many pages a host has.
+    hosts = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
+    share = F.col("chars") / F.col("total")
+    classes = (
+        vectors.where("token <> 0")
+        .join(hosts, "host")
+        .where(F.col("pages") >= most_pages * F.col("all_pages"))
+        .groupBy("host", "vector", (F.col("pages") >= nearly_all * F.col("all_pages")).alias("nearly_all"))
+        .agg(
+            F.sum(F.when(F.col("mark"), 0.0).otherwise(share)).alias("class_share"),
+            F.collect_list(F.struct("token", "mark", share.alias("share"))).alias("tokens"),
+        )
+    )
+    template = (F.col("share") <= 0.5) & (F.col("nearly_all") | (F.col("class_share") <= 0.5))
     return (
-        vectors.withColumn("of_class", of_class)
-        .withColumn("all_pages", all_pages)
-        .where(F.col("token") != 0)
-        .withColumn("is_out", out)
+        classes.select("host", "nearly_all", "class_share", F.inline("tokens"))
+        .withColumn("is_out", F.when(F.col("mark"), F.col("share") < MOST).otherwise(template))
         .groupBy("host")
         .agg(
             F.collect_list(F.when(F.col("is_out"), F.col("token"))).alias("out"),

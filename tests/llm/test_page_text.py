@@ -1,6 +1,11 @@
+import random
+import time
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from tableshift.llm import page_text
 from tableshift.llm.page_text import extract
 
 # A made-up page with everything that does not belong to an article.
@@ -73,3 +78,86 @@ def test_a_marked_container_of_the_whole_article_is_kept(spark, start):
 )
 def test_a_marked_element_without_end_tag_ends_where_the_next_begins(spark, html):
     assert texts_of(spark, [f"<body><div>{html}</div></body>"]) == ["Article text"]
+
+
+def _post(i: int) -> str:
+    """A made-up post of four sections."""
+    words = [f"word{i}x{k}" for k in range(60)]
+    return "".join(f"<section><p>{' '.join(words[k : k + 15])}</p></section>" for k in range(0, 60, 15))
+
+
+def test_posts_shown_again_on_archive_pages_stay(spark):
+    frame = "<html><head><title>t</title></head><body><div class=top>Home of the site and its pages</div>{}<div>Written by us all</div></body></html>"
+    posts = [f"<div>{_post(i)}</div>" for i in range(24)]
+    shown = [*posts, *("".join(posts[m : m + 6]) for m in range(0, 24, 6)), *("".join(posts[t::5]) for t in range(5))]
+    pages = [(i, f"http://blog.example/{i}", frame.format(x)) for i, x in enumerate(shown)]
+    found = {r.id: r.text for r in page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(24):
+        words = [f"word{i}x{k}" for k in range(60)]
+        assert found[i] == "\n".join(" ".join(words[k : k + 15]) for k in range(0, 60, 15))
+    assert all("Home of" not in t and "Written by" not in t for t in found.values())
+    assert len(found[24].split("\n")) == 24
+
+
+def test_a_head_ends_where_the_body_begins(spark):
+    pages = [
+        "<html><head><title>t</title><body><p>Text one</p></body></html>",
+        "<head><meta charset=utf-8><title>t</title><p>Text one",
+        "<head><title>t</title>\n<style>x</style>Text one",
+        "<title>t</title><p>Text one",
+    ]
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in page_text.extract(rows).collect()} == {"Text one"}
+
+
+def test_deep_and_badly_nested_pages_take_linear_time():
+    began = time.process_time()
+    for html in (
+        "<div>" * 50_000 + "deep",
+        "<p><table>" + "<div>x</i>" * 50_000,
+        "<ul>" + "<li><div>" * 25_000 + "</span>" * 25_000,
+    ):
+        parts = page_text.Page(html).parts()
+        assert len(parts["up"]) > 25_000
+    assert time.process_time() - began < 30
+
+
+def _plain_template(pages: list[dict]) -> tuple[set[int], set[int]]:
+    """What a host's template leaves out and keeps, by counting over its pages one after another."""
+    different = {p["page"]: p for p in pages}
+    seen = defaultdict(dict)
+    for name, page in different.items():
+        for t in page["tokens"]:
+            seen[t["token"]][name] = t
+    classes, out, kept = defaultdict(list), set(), set()
+    for token, on in seen.items():
+        if token and len(on) >= max(3, len(different) / 2):
+            classes[frozenset((name, t["n"]) for name, t in on.items())].append(token)
+    for places, tokens in classes.items():
+        total = sum(different[name]["total"] for name, _ in places)
+        share = {t: sum(x["chars"] for x in seen[t].values()) / total for t in tokens}
+        marks = {t for t in tokens if any(x["mark"] for x in seen[t].values())}
+        whole = sum(s for t, s in share.items() if t not in marks)
+        for t in tokens:
+            if t in marks:
+                (out if share[t] < page_text.MOST else kept).add(t)
+            elif share[t] <= 0.5 and (whole <= 0.5 or len(places) >= 0.9 * len(different)):
+                out.add(t)
+    return out, kept
+
+
+def test_templates_equal_a_plain_count(spark):
+    draw = random.Random(4)
+    blocks = [f"<div class='{c}'>{'block %d ' % i * draw.randint(1, 9)}</div>" for i, c in enumerate(["", "menu", "x", "ad", ""] * 3)]
+    pages = []
+    for i in range(60):
+        often = [b for k, b in enumerate(blocks) if draw.random() < (0.2, 0.5, 0.95)[k % 3]]
+        pages.append((i, f"http://h{i % 3}/", "<body>" + "".join(often) + f"<article>own text {i // 4}</article></body>"))
+    parsed = [(f"h{i % 3}", page_text.Page(html).parts()) for i, _, html in pages]
+    rows = [(host, p["page"], p["total"], [tuple(t.values()) for t in p["tokens"]]) for host, p in parsed]
+    frame = spark.createDataFrame(
+        rows, "host string, page long, total long, tokens array<struct<token:bigint,mark:boolean,n:int,chars:bigint>>"
+    )
+    found = {r.host: (set(r.out), set(r.kept)) for r in page_text.templates(frame).collect()}
+    assert found == {h: _plain_template([p for host, p in parsed if host == h]) for h in ("h0", "h1", "h2")}
+    assert all(out for out, _ in found.values())
