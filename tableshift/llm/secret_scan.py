@@ -57,31 +57,64 @@ CHANGES, COMMONS = (0.09, 0.45), (0.785, 0.22)
 #: Chances are counted in steps of this part of a power of ten.
 STEPS = 5
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Adding up a list copies the sums so far for each value, so long lists are added up in parts of this size.
+PART = 128
 
 
-def _spans(text: Column, pattern: str, kind: int, group: int, least: int) -> Column:
-    """Where the pattern matches, in code points, if the group is long enough."""
+def _running_sums(values: Column) -> Column:
+    """For each value of an array the sum of those before it."""
+
+    def sums(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+
+        def add(seen: Column, value: Column) -> Column:
+            return F.struct((seen["sum"] + value).alias("sum"), F.array_append(seen["before"], seen["sum"]).alias("before"))
+
+        return F.aggregate(values, start, add, lambda seen: seen["before"])
+
+    def in_parts(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
+        inner = F.zip_with(parts, sums(totals), lambda part, before: F.transform(sums(part), lambda x: x + before))
+        return F.flatten(inner)
+
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(PART))
+    parts = F.transform(firsts, lambda first: F.slice(values, first, F.lit(PART)))
+    return F.when(F.size(values) <= PART, sums(values)).otherwise(once(parts, in_parts))
+
+
+def _matches(text: Column, pattern: str, kind: int, group: int, least: int) -> Column:
+    """Where the pattern matches, in code points, if the group is long enough, each with the matched ``text``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
 
     def placed(both: Column) -> Column:
         # What lies between the matches gives their places.
-        gaps = F.split(text, pattern, -1)
-        pieces = F.zip_with(gaps, both, lambda gap, x: F.struct(F.length(gap).alias("gap"), x.alias("x")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(both))
+        pieces = F.zip_with(gaps, both, lambda gap, x: F.struct(F.length(gap).alias("gap"), F.length(x["all"]).alias("size")))
+
+        def spans(pieces: Column) -> Column:
+            before = once(F.transform(pieces, lambda x: x["gap"] + x["size"]), _running_sums)
+            starts = F.zip_with(before, pieces, lambda at, x: at + x["gap"])
+            return F.zip_with(
+                starts,
+                both,
+                lambda at, x: F.struct(
+                    at.alias("start"),
+                    F.lit(kind).alias("kind"),
+                    (at + F.length(x["all"])).alias("end"),
+                    x["all"].alias("text"),
+                    (F.length(x["part"]) >= least).alias("long_enough"),
+                ),
+            )
+
+        return F.when(F.size(both) > 0, F.filter(once(pieces, spans), lambda x: x["long_enough"]))
 
-        def add(seen: Column, piece: Column) -> Column:
-            at = seen["at"] + piece["gap"]
-            end = at + F.coalesce(F.length(piece["x"]["all"]), F.lit(0))
-            span = F.struct(at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-            long_enough = F.length(piece["x"]["part"]) >= least
-            spans = F.when(long_enough, F.array_append(seen["spans"], span)).otherwise(seen["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
+    return once(F.zip_with(found, parts, lambda a, b: F.struct(a.alias("all"), b.alias("part"))), placed)
 
-        return F.when(F.size(both) > 0, F.aggregate(pieces, start, add, lambda seen: seen["spans"]))
 
-    both = F.zip_with(found, parts, lambda a, b: F.struct(a.alias("all"), b.alias("part")))
-    return F.coalesce(once(both, placed), F.array().cast(SPAN))
+def _spans(matches: Column) -> Column:
+    """Matches without their text; none for null."""
+    return F.coalesce(F.transform(matches, lambda x: F.struct(x["start"], x["kind"], x["end"])).cast(SPAN), F.array().cast(SPAN))
 
 
 def _below(z: Column) -> Column:
@@ -104,8 +137,9 @@ def _total(values: Column, of: Callable[[Column], Column]) -> Column:
 
 def _text_chance(x: Column) -> Column:
     """The chance that ordinary text of this length uses its alphabet as evenly as the string."""
-    # Each symbol's count, summed over its places, is the sum of the squared counts.
-    squares = _total(F.split(x["s"], "(?!^)"), lambda c: x["n"] - F.length(F.replace(x["s"], c, F.lit(""))))
+    # An alphabet is short, however long the string is.
+    symbols = F.array_distinct(F.split(x["s"], "(?!^)"))
+    squares = _total(symbols, lambda c: F.pow(x["n"] - F.length(F.replace(x["s"], c, F.lit(""))), F.lit(2)))
     shift = (x["size"] * x["equal"] - 1) * (x["n"] - 1)
     mean, spread = x["size"] - 1 + shift, F.sqrt(2 * (x["size"] - 1 + 2 * shift))
     return _below((squares * x["size"] / x["n"] - x["n"] - mean) / spread)
@@ -252,13 +286,12 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
         counts.setdefault(r.stratum, {})[r.step] = r["count"]
     cuts = false_discovery_cuts(counts, false_share)
 
-    known = [_spans(text, p, kind, group, least) for kind, (_, p, group, least) in enumerate(PATTERNS)]
+    known = [_spans(_matches(text, p, kind, group, least)) for kind, (_, p, group, least) in enumerate(PATTERNS)]
     base = F.sort_array(F.concat(*known))
-    added = _spans(text, STRING, len(PATTERNS), 0, 20)
+    added = _matches(text, STRING, len(PATTERNS), 0, 20)
 
     def is_random(span: Column) -> Column:
-        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.coalesce(once(battery(string), lambda t: _step(t) >= _cut(t, cuts)), F.lit(False))
+        return F.coalesce(once(battery(span["text"]), lambda t: _step(t) >= _cut(t, cuts)), F.lit(False))
 
     def apart(span: Column, spans: Column) -> Column:
         return ~F.exists(spans, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
@@ -266,7 +299,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     found = once(
         base,
         lambda b: F.sort_array(
-            F.concat(b, F.filter(added, lambda x: apart(x, b) & is_random(x)))
+            F.concat(b, _spans(F.filter(added, lambda x: apart(x, b) & is_random(x))))
         ),
     )
     return rows.withColumn("secrets", found)
