@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from tableshift.llm import pieces
 from tableshift.llm.batches import borders, lists, slices, spread
 from tableshift.llm.token_counts import byte_symbols
-from tableshift.llm.vocabularies import REMEMBERED, Lists, Places, encode_new, library
+from tableshift.llm.vocabularies import Lists, Places, encode_new, library
 from tableshift.session import materialize
 
 #: Texts are aligned in slices of about this many bytes.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+#: Pieces of text whose tokens are remembered in a Python process, then forgotten together.
+MOST_PIECES = 300_000
 #: In a group with more links than this, tokens that it repeats are linked once.
 LARGE = 64
 #: Before a blank with a word behind it and no other blank before it.  The bytes left out may belong to
@@ -83,7 +85,7 @@ class Pair:
 
     def encode(self, texts: list[bytes]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of A and B for each text; none where either does not give the text back."""
-        if self.places.next > REMEMBERED:
+        if self.places.next > MOST_PIECES:
             self._forget()
         wanted = [b" " + t if t else b"" for t in texts]
         place, count = self.places.of([WORD_END.split(t) if t else [] for t in wanted])
@@ -175,9 +177,8 @@ _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
 def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str, model: str) -> Iterator[pa.RecordBatch]:
     coder = pair(vocabulary, model)
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for part in slices(map(len, texts), SLICE_BYTES):
-            a, b = coder.encode(texts[part])
+        for part in slices(pc.binary_length(batch.column("text")).to_pylist(), SLICE_BYTES):
+            a, b = coder.encode(batch.column("text")[part.start : part.stop].to_pylist())
             sizes = cut(a, b, coder.a_bytes.width, coder.b_bytes.width)
             found = linked(a, b, *sizes)
             listed = pa.StructArray.from_arrays([found[c].combine_chunks() for c in ("a", "b", "n")], fields=list(_LINK))
