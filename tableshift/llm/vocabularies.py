@@ -7,6 +7,8 @@ once by the library.
 
 from __future__ import annotations
 
+import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -16,9 +18,11 @@ from tokenizers import Tokenizer
 from tableshift.llm.batches import borders, spread
 
 #: Pieces that are remembered in a Python process, then forgotten together, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 60
+REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 60
 #: New pieces that the library encodes at once.
 AT_ONCE = 20_000
+#: Letters and signs of ASCII.  An apostrophe may belong to the letters behind it, so it is none of them.
+WORD_AND_SIGNS = re.compile(rb"([A-Za-z]*)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class Places(dict):
@@ -63,6 +67,8 @@ class Lists:
 
 def library(path: str, plain_marks: bool) -> Tokenizer:
     """The tokenizers library's own encoder for a file."""
+    # Spark runs a task on each core, so the library gains nothing from threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     found = Tokenizer.from_file(path)
     found.encode_special_tokens = plain_marks
     return found
@@ -74,26 +80,53 @@ def encode_new(coder: Tokenizer, new: list[str]) -> list[list[int]]:
     return [e.ids for part in parts for e in coder.encode_batch_fast(part, add_special_tokens=False)]
 
 
+class Words(dict):
+    """The ids of each word, which the library's model gives when first asked for."""
+
+    def __init__(self, model):
+        self[b""] = []
+        self.model = model
+
+    def __missing__(self, word: bytes) -> list[int]:
+        found = [t.id for t in self.model.tokenize(word.decode())]
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = found
+        return found
+
+
 class Encoder:
-    """Encodes texts with one vocabulary file, without adding special tokens.
+    """Encodes texts with one vocabulary file of lower-cased words, without adding special tokens.
 
-    The vocabulary must drop white space, so that no token reaches across it.
+    The vocabulary must drop white space, so that no token reaches across it.  Letters with signs behind
+    them are two words, which go to the library's model directly; other pieces take its longer way.
     """
 
     def __init__(self, path: str):
         self.library = library(path, plain_marks=False)
-        if [t for t, _ in self.library.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
-            raise ValueError(f"{path} does not drop white space")
+        shown = self.library.normalizer and self.library.normalizer.normalize_str("aB;. c")
+        if not shown or [t for t, _ in self.library.pre_tokenizer.pre_tokenize_str(shown)] != ["ab", ";.", "c"]:
+            raise ValueError(f"{path} does not lower words and drop white space")
         self.size = self.library.get_vocab_size()
-        self.places, self.lists = Places(), Lists()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places, self.lists, self.words = Places(), Lists(), Words(self.library.model)
+
+    def _learn(self) -> None:
+        """Encodes the new pieces."""
+        simple = [WORD_AND_SIGNS(p) for p in self.places.new]
+        others = [p.decode(errors="replace") for p, x in zip(self.places.new, simple, strict=True) if not x]
+        other = iter(encode_new(self.library, others))
+        words = self.words
+        self.lists.add([words[x[1].lower()] + words[x[2]] if x else next(other) for x in simple])
+        self.places.new.clear()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
         if self.places.next > REMEMBERED:
-            self.places, self.lists = Places(), Lists()
+            self._forget()
         place, count = self.places.of([t.split() for t in texts])
-        self.lists.add(encode_new(self.library, [p.decode(errors="replace") for p in self.places.new]))
-        self.places.new.clear()
+        self._learn()
         return self.lists.joined(place, count)
 
 
