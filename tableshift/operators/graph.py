@@ -57,32 +57,71 @@ def dependents_by_hop(edges: DataFrame, seeds: DataFrame, hops: int) -> DataFram
     return reduce(DataFrame.unionByName, found)
 
 
+#: Longest paths are counted up to here, as those around a cycle have no end.
+LONGEST_PATH = 1 << 40
+
+
 def depths(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``id, depth`` (longest path from a root) of every node not blocked by a cycle, and the rest.
 
-    Rounds peel the nodes whose every input is already placed: round ``d`` places depth
-    ``d``.  Nodes never placed, the second frame's ``id``, lie on a cycle or read one.
+    The state is a set of lower bounds, ``depth(id) >= depth(ref) + weight``, or ``>= weight`` where ``ref`` is
+    null.  In each round, bounds on the nodes placed last become plain numbers, and nodes without another kind of
+    bound are placed.  A node with a single ``ref`` is stepped over: bounds on it are replaced by bounds on what it
+    reads.  That doubles the reach of a chain's edges, so a chain takes a logarithmic number of rounds, and no graph
+    takes more rounds than it has depths.  Each round writes one stage: the nodes that it placed, and at most as
+    many bounds as there were.  Nodes never placed, the second frame's ``id``, lie on a cycle or read one.
     """
-    remaining, _ = _cut(nodes.select("id").distinct())
-    live, _ = _cut(edges_between(edges, remaining))
+    ids = nodes.select("id").distinct()
+    none, one = F.lit(None).cast("bigint").alias("ref"), F.lit(1).cast("bigint")
+    bounds, _ = _cut(
+        ids.select("id", none, (one - 1).alias("weight")).unionByName(
+            edges_between(edges, ids).distinct().select(F.col("dep").alias("id"), "ref", one.alias("weight"))
+        )
+    )
     placed = []
-    depth = 0
     while True:
-        free, seen = _cut(
-            remaining.join(live.select(F.col("dep").alias("id")), "id", "left_anti"), n=_rows()
+        if placed:
+            last = placed[-1].select(F.col("id").alias("ref"), "depth")
+            bounds = bounds.join(last, "ref", "left").select(
+                "id",
+                F.when(F.col("depth").isNull(), F.col("ref")).alias("ref"),
+                (F.col("weight") + F.coalesce("depth", F.lit(0))).alias("weight"),
+            )
+        number, further = F.col("ref").isNull(), F.col("ref").isNotNull()
+        node = bounds.groupBy("id").agg(
+            F.count("ref").alias("refs"),
+            F.max("ref").alias("via"),
+            F.max(F.when(further, F.col("weight"))).alias("step"),
+            F.max(F.when(number, F.col("weight"))).alias("least"),
         )
-        if not seen["n"]:
+        single = node.where("refs = 1").select(F.col("id").alias("ref"), "via", "step", "least")
+        stepped = bounds.where(further).join(single, "ref", "left").select(
+            "id",
+            F.inline(
+                F.when(F.col("via").isNull(), F.array(F.struct("ref", "weight"))).otherwise(
+                    F.array(
+                        F.struct(F.col("via").alias("ref"), (F.col("weight") + F.col("step")).alias("weight")),
+                        F.struct(none, (F.col("weight") + F.col("least")).alias("weight")),
+                    )
+                )
+            ),
+        )
+        free = node.where("refs = 0").select("id", none, F.col("least").alias("weight"), F.lit(True).alias("placed"))
+        own = node.where("refs > 0").select("id", none, F.col("least").alias("weight"))
+        rows = stepped.unionByName(own).groupBy("id", "ref").agg(
+            F.least(F.max("weight"), F.lit(LONGEST_PATH)).alias("weight")
+        )
+        stage, seen = _cut(rows.withColumn("placed", F.lit(False)).unionByName(free), n=F.count_if("placed"), all=_rows())
+        bounds = stage.where(~F.col("placed")).drop("placed")
+        if seen["n"]:
+            placed.append(stage.where("placed").select("id", F.col("weight").cast("int").alias("depth")))
+        if seen["n"] in (0, seen["all"]):
             break
-        placed.append(free.select("id", F.lit(depth).alias("depth")))
-        remaining, _ = _cut(remaining.join(free, "id", "left_anti"))
-        live, _ = _cut(live.join(free.withColumnRenamed("id", "ref"), "ref", "left_anti"))
-        depth += 1
-    spark = nodes.sparkSession
     if placed:
         ordered = reduce(DataFrame.unionByName, placed)
     else:
-        ordered = spark.createDataFrame([], "id bigint, depth int")
-    return ordered, remaining
+        ordered = nodes.sparkSession.createDataFrame([], "id bigint, depth int")
+    return ordered, bounds.where("ref is null").select("id")
 
 
 def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,23 +130,6 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
     return dense_rank_order(placed, ["depth", "id"], "position"), blocked
 
 
-def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop nodes without an incoming or an outgoing edge until none is left to drop.
-
-    Only the surviving edges are written each round: the surviving nodes are exactly their
-    ends, so one stage per round carries the whole state.
-    """
-    live, seen = _cut(edges_between(edges, nodes), n=_rows())
-    size = seen["n"]
-    while True:
-        reads = live.select(F.col("dep").alias("id")).distinct()
-        both = reads.join(live.select(F.col("ref").alias("id")), "id", "left_semi")
-        kept, seen = _cut(edges_between(live, both), n=_rows())
-        if seen["n"] == size:
-            return kept.select(F.col("dep").alias("id")).distinct(), kept
-        live, size = kept, seen["n"]
-
-
 def _min_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Spread the smallest label along ``links`` (``src -> dst``) until nothing changes.
 
@@ -173,77 +195,82 @@ def depending_on(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return seeds.select("id").unionByName(reached.where(F.col("id") != root).select("id")).distinct()
 
 
+def _between_others(edges: DataFrame) -> DataFrame:
+    """Edges that something leads to and that lead on; no other edge can be on a cycle."""
+    reads, read = edges.select(F.col("dep").alias("ref")), edges.select(F.col("ref").alias("dep"))
+    return edges.join(read, "dep", "left_semi").join(reads, "ref", "left_semi").select("dep", "ref")
+
+
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for nodes in a strongly connected group of two or more.
 
-    After trimming nodes that cannot be on a cycle, each node is coloured with the smallest
-    id that reaches it.  A colour class's smallest id is the colour itself, and its group
-    is the members of the class that reach it, found as the class members whose smallest
-    reachable id inside the class is the colour.  Those groups are removed and the rest
-    coloured again.
+    Nodes are numbered, those with many edges in both directions first, as they are the likeliest to lie in a large
+    group and near to its other members.  A pass finds for every node the smallest number that reaches it and the
+    smallest that it reaches.  Both spread at once, over a graph that holds each node twice: as ``2 * n`` with its
+    edges, and as ``2 * n + 1`` with its edges turned round.  Where the two are equal, the node is in that number's
+    group.  Other groups have both in common, so only edges between nodes that agree on both go into the next pass.
+    Every such class is a pivot's search of its own, and each connected part loses at least one group per pass.
     """
-    spark = nodes.sparkSession
-    nodes, edges = _trim(nodes.select("id").distinct(), edges)
+    edges, seen = _cut(_between_others(edges_between(edges, nodes).distinct()), n=_rows())
+    if not seen["n"]:
+        return nodes.sparkSession.createDataFrame([], "id bigint, group_id bigint, group_size bigint")
+    reads, read = (edges.select(F.col(end).alias("id")).groupBy("id").agg(_rows().alias(end)) for end in ("dep", "ref"))
+    degrees = reads.join(read, "id", "full").select("id", (-F.least(*[F.coalesce(end, F.lit(0)) for end in ("dep", "ref")])).alias("degree"))
+    numbers, _ = _cut(dense_rank_order(degrees, ["degree", "id"], "n").select("id", F.col("n").cast("bigint")))
+    edges = (
+        edges.join(numbers.select(F.col("id").alias("dep"), F.col("n").alias("from")), "dep")
+        .join(numbers.select(F.col("id").alias("ref"), F.col("n").alias("to")), "ref")
+        .select(F.col("from").alias("dep"), F.col("to").alias("ref"))
+    )
     groups = []
-    left = nodes.limit(1).count()
-    while left:
-        forward = edges.select(F.col("ref").alias("src"), F.col("dep").alias("dst"))
-        color = _min_labels(nodes.select("id", F.col("id").alias("label")), forward)
-        color = color.withColumnRenamed("label", "color")
-        inside, _ = _cut(
-            edges.join(color.select(F.col("id").alias("dep"), F.col("color").alias("c_dep")), "dep")
-            .join(color.select(F.col("id").alias("ref"), F.col("color").alias("c_ref")), "ref")
-            .where(F.col("c_dep") == F.col("c_ref"))
-            .select(F.col("dep").alias("src"), F.col("ref").alias("dst"))
+    while seen["n"]:
+        twice = edges.select(
+            F.inline(
+                F.array(
+                    F.struct((F.col("ref") * 2).alias("src"), (F.col("dep") * 2).alias("dst")),
+                    F.struct((F.col("dep") * 2 + 1).alias("src"), (F.col("ref") * 2 + 1).alias("dst")),
+                )
+            )
         )
-        back = _min_labels(color.select("id", F.col("id").alias("label")), inside)
-        member, found = _cut(
-            color.join(back, "id").where(F.col("label") == F.col("color")).select("id", "color"),
-            n=_rows(),
+        ends = twice.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        labels = _min_labels(ends.select("id", F.col("id").alias("label")), twice)
+        turned, pivot = F.col("id").bitwiseAND(1) == 1, F.shiftright("label", 1)
+        labels = labels.groupBy(F.shiftright("id", 1).alias("n")).agg(
+            F.max(F.when(~turned, pivot)).alias("reached_by"), F.max(F.when(turned, pivot)).alias("reaches")
         )
-        if not found["n"]:
-            # Every colour's own node belongs to its group, so a pass always removes nodes;
-            # stop rather than loop if that ever fails to hold.
-            raise RuntimeError("a colouring pass removed no node; strongly connected search stopped")
-        groups.append(member)
-        nodes, seen = _cut(nodes.join(member, "id", "left_anti"), n=_rows())
-        left = seen["n"]
-        edges, _ = _cut(edges_between(edges, nodes))
-    if not groups:
-        return spark.createDataFrame([], "id bigint, group_id bigint, group_size bigint")
-    found = reduce(DataFrame.unionByName, groups)
-    sizes = found.groupBy("color").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        found.join(sizes, "color")
-        .where(F.col("group_size") >= 2)
-        .select("id", F.col("color").alias("group_id"), F.col("group_size").cast("bigint"))
-    )
+        groups.append(labels.where("reached_by = reaches").select("n", F.col("reaches").alias("pivot")))
+        rest = labels.where("reached_by <> reaches").select("n", F.struct("reached_by", "reaches").alias("class"))
+        alike = (
+            edges.join(rest.select(F.col("n").alias("dep"), F.col("class").alias("dep_class")), "dep")
+            .join(rest.select(F.col("n").alias("ref"), F.col("class").alias("ref_class")), "ref")
+            .where("dep_class = ref_class")
+        )
+        edges, seen = _cut(_between_others(alike.select("dep", "ref")), n=_rows())
+    found = reduce(DataFrame.unionByName, groups).join(numbers, "n")
+    sizes = found.groupBy("pivot").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return found.join(sizes.where("group_size >= 2"), "pivot").select("id", "group_id", "group_size")
+
+
+#: Written layers of a search are put together beyond this number, so that plans stay short.
+MOST_LAYERS = 16
 
 
 def reachable_from(edges: DataFrame, seed: int) -> DataFrame:
     """``id, distance`` for every object reachable from ``seed`` along ``ref -> dep``.
 
-    Breadth-first rounds.  Each round writes one stage, the visited set with distances; the
-    frontier is its rows at the last distance, and the write counts how many the round
-    reached.
+    Breadth-first rounds.  Each round writes only the objects that it reached first.
     """
-    spark = edges.sparkSession
-    visited, _ = _cut(spark.createDataFrame([(int(seed), 0)], "id bigint, distance int"))
-    distance = 0
+    layer, _ = _cut(edges.sparkSession.createDataFrame([(int(seed), 0)], "id bigint, distance int"))
+    layers, distance = [layer], 0
     while True:
         distance += 1
-        frontier = visited.where(F.col("distance") == distance - 1).select(F.col("id").alias("ref"))
-        step = (
-            edges.join(frontier, "ref", "left_semi")
-            .select(F.col("dep").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-        )
-        grown, seen = _cut(
-            visited.unionByName(step.select("id", F.lit(distance).alias("distance"))),
-            n=F.count_if(F.col("distance") == distance),
+        step = edges.join(layer.select(F.col("id").alias("ref")), "ref", "left_semi").select(F.col("dep").alias("id"))
+        visited = reduce(DataFrame.unionByName, layers)
+        layer, seen = _cut(
+            step.distinct().join(visited, "id", "left_anti").select("id", F.lit(distance).alias("distance")), n=_rows()
         )
         if not seen["n"]:
-            break
-        visited = grown
-    return visited.where(F.col("distance") > 0)
+            return visited.where(F.col("distance") > 0)
+        layers.append(layer)
+        if len(layers) > MOST_LAYERS:
+            layers = [_cut(reduce(DataFrame.unionByName, layers))[0]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import duckdb
 import pytest
@@ -171,6 +172,68 @@ def test_small_graphs(spark, case):
         assert {(r.id, r.group_id, r.group_size) for r in groups} == {(1, 1, 2), (2, 1, 2)}
 
 
+@pytest.fixture
+def stages(monkeypatch):
+    """Counts the stages that graph jobs write."""
+    count, write = [0], graph.materialize
+
+    def counted(*args, **kwargs):
+        count[0] += 1
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    return count
+
+
+def test_long_chains_take_few_rounds(spark, stages):
+    # Two chains of 1,000 views that meet, a shortcut, and a chain behind a cycle of three.
+    edges = [(i + 1, i) for i in range(1, 1000)] + [(i + 1, i) for i in range(1001, 2000)]
+    edges += [(3000, 1000), (3000, 2000), (3001, 3000), (3001, 5), (1500, 400)]
+    edges += [(4001, 4000), (4002, 4001), (4000, 4002)] + [(i + 1, i) for i in range(4002, 4100)]
+    ids = sorted({i for e in edges for i in e} | {9000})
+    nodes = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    ordered, blocked = graph.depths(nodes, spark.createDataFrame(edges, "dep bigint, ref bigint"))
+    assert {r.id: r.depth for r in ordered.collect()} == _longest_depths(ids, edges)
+    assert {r.id for r in blocked.collect()} == set(range(4000, 4101))
+    assert stages[0] <= 16
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_random_graphs_match_plain_python(spark, seed):
+    draw = random.Random(seed)
+    ids = draw.sample(range(1, 500), 60)
+    edges = sorted({(draw.choice(ids), draw.choice(ids)) for _ in range(40 + 25 * seed)})
+    edges = [(a, b) for a, b in edges if a != b]
+    nodes = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    frame = spark.createDataFrame(edges, "dep bigint, ref bigint")
+    ordered, blocked = graph.depths(nodes, frame)
+    depth = _longest_depths(ids, edges)
+    assert {r.id: r.depth for r in ordered.collect()} == depth
+    assert {r.id for r in blocked.collect()} == set(ids) - set(depth)
+    want = {v: (min(c), len(c)) for c in _tarjan(ids, edges) if len(c) > 1 for v in c}
+    assert {r.id: (r.group_id, r.group_size) for r in graph.strongly_connected(nodes, frame).collect()} == want
+
+
+def test_cycles_in_a_row_are_found_together(spark, stages):
+    # Forty cycles of three, each reading the one before, with a chain of 300 views in front and behind.
+    edges = [(3 * c + 1000 + (i + 1) % 3, 3 * c + 1000 + i) for c in range(40) for i in range(3)]
+    edges += [(3 * c + 1000, 3 * c + 997) for c in range(1, 40)]
+    edges += [(i + 1, i) for i in range(1, 300)] + [(1000, 300), (2000, 1119)] + [(i + 1, i) for i in range(2000, 2300)]
+    nodes = spark.createDataFrame([(i,) for i in {i for e in edges for i in e}], "id bigint")
+    found = graph.strongly_connected(nodes, spark.createDataFrame(edges, "dep bigint, ref bigint")).collect()
+    assert {(r.id, r.group_id, r.group_size) for r in found} == {
+        (3 * c + 1000 + i, 3 * c + 1000, 3) for c in range(40) for i in range(3)
+    }
+    assert stages[0] <= 60
+
+
+def test_long_searches_keep_their_distances(spark):
+    edges = [(i + 1, i) for i in range(1, 40)] + [(30, 2), (1, 40)]
+    found = graph.reachable_from(spark.createDataFrame(edges, "dep bigint, ref bigint"), 1).collect()
+    want = {i: i - 1 if i < 30 else i - 28 for i in range(2, 41)}
+    assert {r.id: r.distance for r in found} == want and len(found) == len(want)
+
+
 def _union_find(nodes, links):
     parent = {n: n for n in nodes}
 
