@@ -205,7 +205,8 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, group_id, group_size`` for nodes in a strongly connected group of two or more.
 
     Nodes are numbered, those with many edges in both directions first, as they are the likeliest to lie in a large
-    group and near to its other members.  A pass finds for every node the smallest number that reaches it and the
+    group and near to its other members.  Equal ones go by a hash, as numbers that fall along a chain would take a round
+    for each of its nodes.  A pass finds for every node the smallest number that reaches it and the
     smallest that it reaches.  Both spread at once, over a graph that holds each node twice: as ``2 * n`` with its
     edges, and as ``2 * n + 1`` with its edges turned round.  Where the two are equal, the node is in that number's
     group.  Other groups have both in common, so only edges between nodes that agree on both go into the next pass.
@@ -216,7 +217,7 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return nodes.sparkSession.createDataFrame([], "id bigint, group_id bigint, group_size bigint")
     reads, read = (edges.select(F.col(end).alias("id")).groupBy("id").agg(_rows().alias(end)) for end in ("dep", "ref"))
     degrees = reads.join(read, "id", "full").select("id", (-F.least(*[F.coalesce(end, F.lit(0)) for end in ("dep", "ref")])).alias("degree"))
-    numbers, _ = _cut(dense_rank_order(degrees, ["degree", "id"], "n").select("id", F.col("n").cast("bigint")))
+    numbers, _ = _cut(dense_rank_order(degrees, ["degree", F.xxhash64("id"), "id"], "n").select("id", F.col("n").cast("bigint")))
     edges = (
         edges.join(numbers.select(F.col("id").alias("dep"), F.col("n").alias("from")), "dep")
         .join(numbers.select(F.col("id").alias("ref"), F.col("n").alias("to")), "ref")
