@@ -187,27 +187,60 @@ class Range:
                 at += 1
 
 
-def parse(content: bytes) -> tuple:
-    """A record's fields in the order of ``RECORD``; the digest of a response is checked."""
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by their names in lower case."""
+    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _bare(uri: str | None) -> str | None:
+    return uri[1:-1] if uri and uri[0] == "<" and uri[-1] == ">" else uri
+
+
+def _unchunked(body: bytes) -> bytes:
+    """What a chunked transfer carries; a body without chunks, as some writers leave it, stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            return body
+        if not size:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts) or body
+
+
+def parse(content: bytes) -> tuple | None:
+    """A record's fields in the order of ``RECORD``, or None if it is no page.
+
+    Pages are HTTP responses and revisits.  Archives also hold descriptions of themselves, requests, metadata and
+    answers of other protocols, which are passed over.  A payload is what the server sent after its headers, without
+    the marks of a chunked transfer.  It must have the SHA-1 that the record names, if it names one and is not cut short.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(x[15:]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    named = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    response = fields["WARC-Type"] == "response"
-    if response and (len(payload) != length or digest(payload) != named):
-        raise ValueError(f"{fields['WARC-Record-ID']} does not hold the payload that its header names")
-    refers_to = fields.get("WARC-Refers-To")
-    return (
-        fields["WARC-Record-ID"][1:-1],
-        fields["WARC-Type"],
-        fields["WARC-Target-URI"],
-        refers_to and refers_to[1:-1],
-        named,
-        length,
-        payload if response else None,
-    )
+    fields = _fields(head.split(b"\r\n")[1:])
+    kind, record_id = fields["warc-type"].lower(), _bare(fields["warc-record-id"])
+    response = kind == "response"
+    if not (kind == "revisit" or response and fields.get("content-type", "").lower().startswith("application/http")):
+        return None
+    block = rest[: int(fields["content-length"])]
+    if len(block) < int(fields["content-length"]):
+        raise ValueError(f"{record_id} ends before its length")
+    named = fields.get("warc-payload-digest", "")
+    named = named[5:].upper() if named.lower().startswith("sha1:") else None
+    http, _, body = block.partition(b"\r\n\r\n")
+    http = _fields(http.split(b"\r\n")[1:])
+    uri, refers_to = _bare(fields.get("warc-target-uri")), _bare(fields.get("warc-refers-to"))
+    if not response:
+        length = http.get("content-length", "")
+        return record_id, kind, uri, refers_to, named, int(length) if length.isdecimal() else None, None
+    payload = _unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    found = digest(payload)
+    if named not in (None, found) and "warc-truncated" not in fields and digest(body) != named:
+        raise ValueError(f"{record_id} does not hold the payload that its header names")
+    return record_id, kind, uri, refers_to, found, len(payload), payload
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +254,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with store.open_input_file(place) as source:
                 rows, size = [], 0
                 for content in Range(source, start.as_py(), end.as_py()):
-                    rows.append(parse(content))
+                    if (page := parse(content)) is None:
+                        continue
+                    rows.append(page)
                     size += len(content)
                     if size > READ_BYTES:
                         yield pa.RecordBatch.from_arrays(
@@ -237,10 +272,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of archives (``path, bytes``), read in parallel ranges of ``range_bytes``.
+    """The pages of archives (``path, bytes``), read in parallel ranges of ``range_bytes``.
 
-    Gives the columns of ``RECORD``.  A revisit has no payload but the digest and length of the
-    one that it refers to.  Archives hold one gzip member per record.  An archive listed twice is
+    Gives the columns of ``RECORD`` for HTTP responses and revisits, whoever wrote the archive; see ``parse``.
+    A revisit has no payload but the digest and length of the one that it refers to, null where it names none.  Archives hold one gzip member per record.  An archive listed twice is
     read twice; no archives give no records.
     """
     starts = F.explode(F.expr(f"sequence(0L, bytes - 1, {int(range_bytes)}L)")).alias("start")

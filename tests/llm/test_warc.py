@@ -62,3 +62,39 @@ def test_empty_table_gives_no_archive(spark, rows):
     archives = warc.write_archives(pages)
     assert archives.count() == 0
     assert warc.read_archives(archives).count() == 0
+
+
+def record(kind, block, *lines):
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Length: {len(block)}", *lines]
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made up for the test: an archive with all kinds of records, as crawlers write them.
+    http, sha = "Content-Type: application/http; msgtype=response", b32encode(hashlib.sha1(b"Hello world").digest()).decode()
+    chunked = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;x=1\r\nHello\r\n6\r\n world\r\n0\r\n\r\n"
+    archive = tmp_path / "crawl.warc.gz"
+    archive.write_bytes(
+        record("warcinfo", b"software: none\r\n", "Content-Type: application/warc-fields")
+        + record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request")
+        + record("response", chunked, http, "warc-target-uri:<http://a/>", f"WARC-Payload-Digest: sha1:{sha}")
+        + record("response", b"a 1.2.3.4", "Content-Type: text/dns", "WARC-Target-URI: dns:a")
+        + record("metadata", b"", "WARC-Target-URI: http://a/")
+        + record("response", b"HTTP/1.0 200 OK\r\n\r\nno length", http, "WARC-Target-URI: http://b/")
+        + record("revisit", b"", "WARC-Target-URI: http://c/", "WARC-Refers-To: <urn:response>")
+    )
+    listed = spark.createDataFrame([(str(archive), archive.stat().st_size)], "path string, bytes long")
+    for range_bytes in (150, 1 << 20):
+        found = {r.url: r for r in warc.read_archives(listed, range_bytes).collect()}
+        assert found.keys() == {"http://a/", "http://b/", "http://c/"}
+        assert (bytes(found["http://a/"].payload), found["http://a/"].payload_digest) == (b"Hello world", sha)
+        assert (bytes(found["http://b/"].payload), found["http://b/"].payload_bytes) == (b"no length", 9)
+        assert found["http://c/"][1:] == ("revisit", "http://c/", "urn:response", None, None, None)
+
+
+def test_changed_payloads_are_an_error():
+    http = b"HTTP/1.1 200 OK\r\n\r\nchanged"
+    lines = ["Content-Type: application/http", "WARC-Payload-Digest: sha1:AAAA"]
+    with pytest.raises(ValueError, match="does not hold"):
+        warc.parse(gzip.decompress(record("response", http, *lines)))
+    assert warc.parse(gzip.decompress(record("response", http, *lines, "WARC-Truncated: length")))[-1] == b"changed"
