@@ -45,15 +45,19 @@ class Tree(NamedTuple):
             todo += [(child, rows[near == i]) for i, child in enumerate(self.children[node])]
         return leaf
 
-    def visits(self, queries: np.ndarray, most: int | None = None) -> list[list[int]]:
-        """The leaves that each query visits, best first, all or at most so many."""
+    def visits(
+        self, queries: np.ndarray, most: int | None = None, sizes: dict[int, int] | None = None, least: int = 0
+    ) -> list[list[int]]:
+        """The leaves that each query visits, best first: all, or so many, and more until they hold ``least`` rows."""
+        sizes = sizes or {}
         found = []
         for scores in (queries @ self.centres.T).tolist():
-            queue, leaves = [(0.0, 0)], []
-            while queue and (most is None or len(leaves) < most):
+            queue, leaves, held = [(0.0, 0)], [], 0
+            while queue and (most is None or len(leaves) < most or held < least):
                 _, node = heappop(queue)
                 if not self.children[node]:
                     leaves.append(node)
+                    held += sizes.get(node, 0)
                 for child in self.children[node]:
                     heappush(queue, (-scores[child], child))
             found.append(leaves)
@@ -96,9 +100,11 @@ def _placed(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.Record
         yield batch.append_column("leaf", pa.array(leaf, pa.int32()))
 
 
-def _visiting(batches: Iterator[pa.RecordBatch], tree: Tree, most: int) -> Iterator[pa.RecordBatch]:
+def _visiting(
+    batches: Iterator[pa.RecordBatch], tree: Tree, most: int, sizes: dict[int, int], least: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        leaves = tree.visits(_matrix(batch.column("vector")), most) if len(batch) else []
+        leaves = tree.visits(_matrix(batch.column("vector")), most, sizes, least) if len(batch) else []
         yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
 
@@ -201,7 +207,8 @@ def search(
 
     Queries are the rows where ``is_query`` (a column) holds; a row is no neighbour of itself.  The
     tree is fitted on at most ``most_sampled`` different vectors, and at most ``most_calibrated``
-    queries are compared with all vectors to reach ``recall``.  Left out are rows with a null id and
+    queries are compared with all vectors to reach ``recall``.  A query whose leaves hold too few rows visits
+    more, so it gets k rows if there are as many others.  Left out are rows with a null id and
     vectors that are null, all zero, hold a null or non-finite number, or differ from the commonest
     length.  Equal scores go by the smaller id.  Other columns are ignored; no vectors, or a single
     one, give no rows.
@@ -236,8 +243,10 @@ def search(
 
     queries = rows.where("is_query").select(F.col("id").alias("query_id"), "vector")
     visits = calibrated_visits(placed, queries, tree, k, recall, most_calibrated)
+    # One row per leaf.  A query's own row may be among those that its leaves hold.
+    sizes = {r.leaf: r.n for r in placed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n")).collect()}
     visiting = queries.mapInArrow(
-        partial(_visiting, tree=tree, most=visits), "query_id long, vector array<double>, leaves array<int>"
+        partial(_visiting, tree=tree, most=visits, sizes=sizes, least=k + 1), "query_id long, vector array<double>, leaves array<int>"
     ).select("query_id", "vector", F.explode("leaves").alias("leaf"))
     blocks = _blocks(visiting, {"query_id": "query_ids", "vector": "queries"}).join(
         _blocks(placed, {"ids": "ids", "vector": "vectors"}), "leaf"

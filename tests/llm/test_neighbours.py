@@ -51,3 +51,13 @@ def test_odd_vectors_take_no_part(spark):
 
 def test_equal_vectors_make_one_leaf():
     assert fit_tree(np.ones((500, 4))).children == [[]]
+
+
+def test_queries_in_small_leaves_get_all_their_rows(spark):
+    # Many tight clusters of six: the ten nearest of a vector lie in several leaves.
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(150, 8)) * 9
+    rows = [(i, (centres[i // 6] + draw.normal(size=8) / 100).tolist()) for i in range(900)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = answers(search(docs, F.col("vec_id") % 20 == 0, k=200, recall=0.01))
+    assert len(found) == 45 and {len(v) for v in found.values()} == {200}
