@@ -36,6 +36,15 @@ def _bag(df):
     return sorted(map(repr, df.collect()))
 
 
+def _crowded(spark, n=200_000):
+    """As many schedules as instants, all in one minute: 40 billion pairs, too many to be made."""
+    jobs = spark.range(n).selectExpr(
+        "id as job_id", "'query' as job_kind", "true as is_active", "'\"Mon\"' as run_days", "36000000000L as run_time", "string(null) as run_week"
+    )
+    ticks = spark.range(n).selectExpr("id as tick_id", "timestamp_ntz'2026-01-05 10:00:00' + make_dt_interval(0, 0, 0, id / 10000) as tick_ts")
+    return jobs, ticks
+
+
 @pytest.mark.parametrize("pairs_per_task", [5, 500_000])
 def test_due_texts_match_pairs(spark, monkeypatch, pairs_per_task):
     monkeypatch.setattr(schedules, "PAIRS_PER_TASK", pairs_per_task)
@@ -58,3 +67,20 @@ def test_schedule_rows_are_not_sent_to_every_task(spark, tmp_path):
     plan = schedules.due_pairs(jobs, ticks)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert "SortMergeJoin" in schedules.due_texts(jobs, ticks, "text")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hourly_load_matches_pairs(spark):
+    jobs, ticks = _tables(spark)
+    kind = F.col("job_kind")
+    want = schedules.due_pairs(jobs, ticks).groupBy(F.date_trunc("hour", "tick_ts").cast("timestamp_ntz").alias("hour")).agg(
+        F.count("*").alias("n_due"), F.count_distinct("job_id").alias("n_jobs"),
+        F.count_if(kind == "inbound").alias("n_inbound"), F.count_if(kind == "query").alias("n_query"),
+    )
+    got = schedules.due_per_hour(jobs, ticks, ["inbound", "query"])
+    assert want.count() > 5
+    assert _bag(got.where("n_due > 0")) == _bag(want)
+
+
+def test_hourly_load_of_a_crowded_minute(spark):
+    jobs, ticks = _crowded(spark)
+    assert [tuple(r)[1:] for r in schedules.due_per_hour(jobs, ticks, ["query"]).collect()] == [(200_000**2, 200_000, 200_000**2)]
