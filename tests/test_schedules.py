@@ -84,3 +84,18 @@ def test_hourly_load_matches_pairs(spark):
 def test_hourly_load_of_a_crowded_minute(spark):
     jobs, ticks = _crowded(spark)
     assert [tuple(r)[1:] for r in schedules.due_per_hour(jobs, ticks, ["query"]).collect()] == [(200_000**2, 200_000, 200_000**2)]
+
+
+def test_first_due_instants_match_pairs(spark):
+    jobs, ticks = _tables(spark)
+    want = schedules.due_pairs(jobs, ticks).where("job_id is not null").groupBy("job_id").agg(
+        F.min(F.struct("tick_ts", "tick_id")).alias("first"), F.count("*").alias("n_due")
+    )
+    assert want.count() > 20
+    assert _bag(schedules.first_due(jobs, ticks).where("n_due > 0")) == _bag(want)
+
+
+def test_first_due_instants_of_a_crowded_minute(spark):
+    jobs, ticks = _crowded(spark)
+    found = schedules.first_due(jobs, ticks).groupBy("first.tick_id", "n_due").count()
+    assert [tuple(r) for r in found.collect()] == [(0, 200_000, 200_000)]
