@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tableshift.operators import schedules
+from tableshift.sources import tables
 
 SCHEDULE = "job_id bigint, job_kind string, is_active boolean, run_days string, run_time bigint, run_week string"
 MINUTE = 60_000_000
@@ -99,3 +101,12 @@ def test_first_due_instants_of_a_crowded_minute(spark):
     jobs, ticks = _crowded(spark)
     found = schedules.first_due(jobs, ticks).groupBy("first.tick_id", "n_due").count()
     assert [tuple(r) for r in found.collect()] == [(0, 200_000, 200_000)]
+
+
+def test_long_values_are_not_held_by_the_hundred(spark, tmp_path):
+    # Made-up text that does not repeat within the window of the compression.
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=200_000))
+    rows = spark.range(0, 60, 1, 1).select("id", F.concat("id", F.repeat(F.lit(text), 20)).alias("text"))
+    tables.write_table(rows, str(tmp_path / "t"), long_values=True)
+    (file,) = (tmp_path / "t").rglob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
